@@ -35,7 +35,10 @@ def broker_group_daily_flows(universe_trades: DataFrame) -> DataFrame:
              .groupBy("date", "brokerGroup")
              .agg(F.coalesce(F.sum("buy"), money_zero()).cast(MONEY_SUM_TYPE).alias("buy_value"),
                   F.coalesce(F.sum("sell"), money_zero()).cast(MONEY_SUM_TYPE).alias("sell_value")))
-    return flows.withColumn("net_value", (F.col("sell_value") - F.col("buy_value")).cast(MONEY_SUM_TYPE))
+    # Subtracting two 38-digit decimals would drop a decimal place; the sums
+    # fit in 37 digits, so narrow them first and the difference stays exact.
+    net = F.col("sell_value").cast("decimal(37,7)") - F.col("buy_value").cast("decimal(37,7)")
+    return flows.withColumn("net_value", net.cast(MONEY_SUM_TYPE))
 
 
 def top_accounts_by_traded_value(legs: DataFrame, k: int = 10) -> DataFrame:
