@@ -26,7 +26,11 @@ from tradeledger.operators.symbols import (
     with_prefixes_stripped,
     with_suffix_stripped,
 )
+from tradeledger.operators.versions import merge_trade_versions
+from tradeledger.plans.incremental import TradeFileLoader, load_in_batches
 from tradeledger.plans.ledger import FIRST_TRADING_DATE, Ledger
+from tradeledger.plans.rebuild import rebuild_portfolios as run_rebuild
+from tradeledger.session import new_work_dir
 
 # ---------------------------------------------------------------- core batch
 
@@ -445,3 +449,28 @@ def symbol_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     cleaned = with_normalized_symbol(per_raw, "raw", "clean", ledger.rules)
     variants = cleaned.groupBy("clean").agg(F.count(F.lit(1)).alias("n_variants"))
     return cleaned.join(variants, on="clean").select("clean", "raw", "n_rows", "n_variants")
+
+
+# ------------------------------------------------------- writes and versions
+
+
+def latest_trade_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticket's most recently sent row, with its number of versions."""
+    return merge_trade_versions(Ledger(spark, root).merged_trades)
+
+
+def rebuild_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole batch into a fresh folder under the session's checkpoint
+    folder; one row per written table with its row count."""
+    return run_rebuild(spark, root, new_work_dir(spark, "rebuild"))
+
+
+def incremental_trade_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every trade file into a fresh cleaned table in four batches of
+    consecutive files, then repeat the last batch, which must change nothing;
+    returns the load log."""
+    ledger = Ledger(spark, root)
+    state_dir = new_work_dir(spark, "trade-load")
+    load_in_batches(spark, ledger.merged_trades, state_dir, ledger.rules, batch_count=4)
+    loader = TradeFileLoader(spark, state_dir, ledger.rules)
+    return loader.load(ledger.merged_trades)
