@@ -53,15 +53,23 @@ def adjust_legs(legs: DataFrame, ratios: DataFrame, keep_unpriced: bool = False,
                          "settlementValue", "cashOut", "cashIn")
 
 
-def opening_and_trade_movements(adjusted_holdings: DataFrame, adjusted_legs: DataFrame) -> DataFrame:
-    """Opening holdings as movements with zero cash, followed by the legs."""
-    opening = adjusted_holdings.select(
+def opening_movements(adjusted_holdings: DataFrame) -> DataFrame:
+    """Opening holdings as movements with zero cash."""
+    return adjusted_holdings.select(
         "date", "symbol", "accountId", "nHeldShares",
         money_zero().alias("cashOut"), money_zero().alias("cashIn"))
-    trades = adjusted_legs.select(
+
+
+def leg_movements(adjusted_legs: DataFrame) -> DataFrame:
+    """Adjusted legs as movements: shares moved and the leg's cash."""
+    return adjusted_legs.select(
         "date", "symbol", "accountId", F.col("nTradeShares").alias("nHeldShares"),
         F.col("cashOut").cast(MONEY_TYPE), F.col("cashIn").cast(MONEY_TYPE))
-    return opening.unionByName(trades)
+
+
+def opening_and_trade_movements(adjusted_holdings: DataFrame, adjusted_legs: DataFrame) -> DataFrame:
+    """Opening holdings as movements with zero cash, followed by the legs."""
+    return opening_movements(adjusted_holdings).unionByName(leg_movements(adjusted_legs))
 
 
 def net_daily_movements(movements: DataFrame, key: str = "accountId") -> DataFrame:
