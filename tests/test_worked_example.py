@@ -135,3 +135,8 @@ def test_legs_balance_and_cash_signs(spark, market):
     assert pos.daily_trade_flows(legs).agg(F.sum("nTradeShares")).first()[0] == 0
     assert legs.filter((F.col("cashIn") > 0) | (F.col("cashOut") < 0)).count() == 0
     assert tr.trade_legs(ledger.trades_in_universe.limit(0)).count() == 0
+
+
+def test_negative_balance_causes(spark, market):
+    causes = {(r.accountId, r.symbol): r.cause for r in Q.negative_balance_causes(spark, market).collect()}
+    assert causes == {(2, "BBB"): "oversold_holding", (3, "AAA"): "no_opening_holding"}

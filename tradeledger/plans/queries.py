@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions import symbols as sx
 from tradeledger.operators import activity as act
+from tradeledger.operators import diagnostics as diag
 from tradeledger.operators import holdings as hold
 from tradeledger.operators import ownership as own
 from tradeledger.operators import positions as pos
@@ -132,6 +133,14 @@ def broker_positions(spark: SparkSession, root: str) -> DataFrame:
     return pos.broker_positions(legs)
 
 
+def negative_balance_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair whose balance goes negative, with the cause the data supports."""
+    ledger = Ledger(spark, root)
+    kept = Ledger(spark, root, keep_unpriced=True)
+    return diag.negative_balance_causes(ledger.daily_positions, kept.daily_positions, ledger.adjusted_holdings,
+                                        ledger.legs, ledger.ratios, ledger.holdings_in_universe)
+
+
 def daily_trade_flows(spark: SparkSession, root: str) -> DataFrame:
     """Unadjusted net shares and gross cash per account, symbol and day."""
     return pos.daily_trade_flows(Ledger(spark, root).legs)
