@@ -12,29 +12,36 @@ from tradeledger.sources.tables import HOLDING_BUCKETS, HOLDING_COLUMNS
 HOLDING_OUTPUT = ["accountId", "date", "symbol", "nHeldShares"]
 
 
-def holding_bucket_totals(raw: DataFrame) -> DataFrame:
-    """Parse the five quantity buckets and add them into one total per row.
+def parse_holding_totals(raw: DataFrame) -> DataFrame:
+    """Each raw holding row with its five buckets parsed and added.
 
     A bucket that is not an optional sign followed by digits (after trimming
     white space), or that exceeds 64 bits, is NULL; one NULL bucket makes the
-    total NULL. Repeated ``(SPSYMB, SPDATE, SPACC, SPTROH)`` rows count once,
-    so equal repeated lots collapse. Symbols are not cleaned here.
+    total NULL. Every input row is kept.
     """
     total = add_or_null(*[parse_integer_text(F.col(b)) for b in HOLDING_BUCKETS])
-    return raw.select("SPSYMB", "SPDATE", "SPACC", total.alias("SPTROH")).distinct()
+    return raw.select("SPSYMB", "SPDATE", "SPACC", total.alias("SPTROH"))
+
 
+def holding_bucket_totals(raw: DataFrame) -> DataFrame:
+    """Bucket totals with repeated ``(SPSYMB, SPDATE, SPACC, SPTROH)`` rows
+    counted once, so equal repeated lots collapse. Symbols are not cleaned."""
+    return parse_holding_totals(raw).distinct()
 
-def clean_holdings(raw: DataFrame, rules: SymbolRules, totals: DataFrame | None = None) -> DataFrame:
+
+def clean_holdings(raw: DataFrame, rules: SymbolRules) -> DataFrame:
     """The opening snapshot: one row per account, date and cleaned symbol.
 
-    Steps: bucket totals, rename, normalize symbols, strip the spare suffix,
-    drop repeated rows again (equal lots of one account count once, unequal
-    lots add), then sum per ``(accountId, date, symbol)``. NULL keys form
-    their own groups. ``totals`` may pass in an already computed result of
-    ``holding_bucket_totals``.
+    Steps: bucket totals, drop repeated rows, rename, normalize symbols, strip
+    the spare suffix, drop repeated rows again (equal lots of one account
+    count once, unequal lots add), then sum per ``(accountId, date, symbol)``.
+    NULL keys form their own groups.
+
+    Cleaning is a function of the row, so removing repeats before it and
+    again after it leaves the same set as removing them once after it; the
+    plan keeps only the second de-duplication, one shuffle fewer.
     """
-    totals = holding_bucket_totals(raw) if totals is None else totals
-    renamed = totals.select(
+    renamed = parse_holding_totals(raw).select(
         F.col("SPDATE").alias("date"), F.col("SPSYMB").alias("raw_symbol"),
         F.col("SPACC").alias("accountId"), F.col("SPTROH").alias("nHeldShares"))
     normalized = with_normalized_symbol(renamed, "raw_symbol", "_normalized", rules)

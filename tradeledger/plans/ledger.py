@@ -67,7 +67,7 @@ class Ledger:
 
     @cached_property
     def clean_holdings(self) -> DataFrame:
-        return hold.clean_holdings(self.inputs.holding_snapshot, self.rules, self.holding_totals)
+        return hold.clean_holdings(self.inputs.holding_snapshot, self.rules)
 
     @cached_property
     def holdings_in_universe(self) -> DataFrame:
