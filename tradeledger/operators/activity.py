@@ -73,3 +73,18 @@ def approx_traders_per_symbol(legs: DataFrame) -> DataFrame:
 def approx_daily_active_accounts(legs: DataFrame) -> DataFrame:
     """Estimated distinct accounts with a leg each day (HLL sketch)."""
     return _distinct_accounts_estimate(legs, "date")
+
+
+def account_monthly_cash_flows(legs: DataFrame) -> DataFrame:
+    """Sales proceeds, purchase cost and net cash per account and month.
+
+    ``sales`` sums positive leg values, ``purchases`` negative ones (so it is
+    negative), ``net_cash`` their sum; a leg with no value adds 0. A NULL
+    account is its own group.
+    """
+    net = (F.col("cashOut") + F.col("cashIn")).cast("decimal(37,7)")
+    return (legs.groupBy(month_of(F.col("date")).alias("month"), "accountId")
+            .agg(F.count(F.lit(1)).alias("n_legs"),
+                 F.sum("cashOut").cast(MONEY_SUM_TYPE).alias("sales"),
+                 F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("purchases"),
+                 F.sum(net).cast(MONEY_SUM_TYPE).alias("net_cash")))

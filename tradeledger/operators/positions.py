@@ -180,3 +180,19 @@ def daily_trade_flows(legs: DataFrame) -> DataFrame:
             .agg(F.sum("nTradeShares").alias("nTradeShares"),
                  F.sum("cashOut").cast(MONEY_SUM_TYPE).alias("cashOut"),
                  F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("cashIn")))
+
+
+def monthly_position_valuation(monthly: DataFrame, prices: DataFrame) -> DataFrame:
+    """Month-end portfolio value per account.
+
+    Each month-end position is valued at the adjusted close of its own date
+    (once per price row of that date and symbol); ``n_unpriced`` counts the
+    positions with no price that day, whose value is unknown and left out.
+    """
+    px = prices.select("date", "symbol", "close_price_adjusted")
+    valued = monthly.join(px, on=["date", "symbol"], how="left")
+    return (valued.groupBy("month", "accountId")
+            .agg(F.count_distinct("symbol").alias("n_positions"),
+                 F.count_distinct(F.when(F.col("close_price_adjusted").isNull(), F.col("symbol")))
+                 .alias("n_unpriced"),
+                 F.sum(F.col("heldShares") * F.col("close_price_adjusted")).alias("portfolio_value")))

@@ -141,6 +141,17 @@ def negative_balance_causes(spark: SparkSession, root: str) -> DataFrame:
                                         ledger.legs, ledger.ratios, ledger.holdings_in_universe)
 
 
+def monthly_position_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end portfolio value per account at each position's adjusted close."""
+    ledger = Ledger(spark, root)
+    return pos.monthly_position_valuation(ledger.monthly_positions, ledger.prices)
+
+
+def account_monthly_cash_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, purchases and net cash per account and month."""
+    return act.account_monthly_cash_flows(Ledger(spark, root).legs)
+
+
 def daily_trade_flows(spark: SparkSession, root: str) -> DataFrame:
     """Unadjusted net shares and gross cash per account, symbol and day."""
     return pos.daily_trade_flows(Ledger(spark, root).legs)
