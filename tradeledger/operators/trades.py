@@ -58,17 +58,16 @@ def with_clean_symbol(projected: DataFrame, rules: SymbolRules) -> DataFrame:
 def clean_trades(merged: DataFrame, rules: SymbolRules, universe: DataFrame | None = None) -> DataFrame:
     """The cleaned trade table: repaired, rescaled, deduplicated, normalized.
 
-    Whole-row repeats are removed on the raw spelling, before the symbol is
-    replaced: copies that differ only in spelling both survive. The clean
-    symbol is a function of the raw one, so it is computed before the
-    de-duplication shuffle; that shuffle then carries no second pass and,
-    with ``universe`` given, only rows of universe securities.
+    Whole-row repeats are removed on the raw spelling, then the symbol is
+    replaced by its normalized form: copies that differ only in spelling both
+    survive. The de-duplication shuffle carries the narrow raw rows, and the
+    symbol lookups run after it, spread over the shuffle's partitions. With
+    ``universe`` given, only rows of universe securities are kept.
     """
-    staged = with_clean_symbol(project_trades(merged), rules)
+    staged = with_clean_symbol(project_trades(merged).distinct(), rules)
     if universe is not None:
         staged = staged.join(universe.select(F.col("symbol").alias(_CLEAN)), on=_CLEAN, how="left_semi")
-    return (staged.distinct()
-            .select(*[F.col(_CLEAN).alias(c) if c == "symbol" else F.col(c) for c in CLEAN_TRADE_COLUMNS]))
+    return staged.select(*[F.col(_CLEAN).alias(c) if c == "symbol" else F.col(c) for c in CLEAN_TRADE_COLUMNS])
 
 
 def trades_in_universe(merged: DataFrame, rules: SymbolRules, universe: DataFrame) -> DataFrame:
