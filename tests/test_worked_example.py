@@ -140,3 +140,46 @@ def test_legs_balance_and_cash_signs(spark, market):
 def test_negative_balance_causes(spark, market):
     causes = {(r.accountId, r.symbol): r.cause for r in Q.negative_balance_causes(spark, market).collect()}
     assert causes == {(2, "BBB"): "oversold_holding", (3, "AAA"): "no_opening_holding"}
+
+
+def test_options(spark, market):
+    ledger = Ledger(spark, market)
+    from tradeledger.operators import holdings as hold
+    from tradeledger.operators.universe import build_universe
+    assert tr.clean_trades(ledger.merged_trades, ledger.rules, keep_ticket=True).count() == 8
+    raw = ledger.inputs.holding_snapshot
+    lots = {(r.accountId, r.symbol): r.nHeldShares for r in hold.clean_holdings(raw, ledger.rules).collect()}
+    kept = {(r.accountId, r.symbol): r.nHeldShares
+            for r in hold.clean_holdings(raw, ledger.rules, dedupe_lots=False, null_bucket=0).collect()}
+    assert (lots[(1, "AAA")], lots[(2, "BBB")]) == (100, None)
+    assert (kept[(1, "AAA")], kept[(2, "BBB")]) == (200, 40)
+    unknown = pos.adjust_holdings(ledger.holdings_in_universe, ledger.ratios, null_quantity=None)
+    assert unknown.filter((F.col("accountId") == 2) & (F.col("symbol") == "BBB")).first().nHeldShares is None
+    assert {r.symbol for r in build_universe(ledger.inputs.symbol_master, ledger.rules, normalize_lists=True)
+            .collect()} == {"AAA", "BBB", "CCC", "ETF1"}
+
+
+def test_version_table_merges_files_once(spark, market, tmp_path):
+    from tradeledger.plans.versions import TradeVersionTable
+    from tradeledger.operators.versions import merge_trade_versions
+    merged = Ledger(spark, market).merged_trades
+    table = TradeVersionTable(spark, str(tmp_path / "versions"))
+    early = merged.filter(F.col("date") < 13980107)
+    table.merge(early)
+    table.merge(early)
+    table.merge(merged)
+    got = sorted(map(tuple, table.current().collect()))
+    assert got == sorted(map(tuple, merge_trade_versions(merged).collect()))
+    assert table.current_version() == 1
+
+
+def test_sorted_ledger_export(spark, market, tmp_path):
+    import glob
+    from tradeledger.sources.sinks import write_sorted
+    out = str(tmp_path / "ledger")
+    write_sorted(Q.trade_legs(spark, market), out, [F.asc_nulls_first("date"), F.asc_nulls_first("accountId")])
+    rows = []
+    for f in sorted(glob.glob(f"{out}/part-*.parquet")):
+        rows += [(r.date, r.accountId) for r in spark.read.parquet(f).collect()]
+    assert rows == sorted(rows, key=lambda k: (k[0], -1 if k[1] is None else k[1]))
+    assert len(rows) == 12

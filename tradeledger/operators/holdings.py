@@ -12,7 +12,7 @@ from tradeledger.sources.tables import HOLDING_BUCKETS, HOLDING_COLUMNS
 HOLDING_OUTPUT = ["accountId", "date", "symbol", "nHeldShares"]
 
 
-def parse_holding_totals(raw: DataFrame) -> DataFrame:
+def parse_holding_totals(raw: DataFrame, null_bucket: int | None = None) -> DataFrame:
     """Each raw holding row with its five buckets parsed and added.
 
     A bucket that is not an optional sign followed by digits (after trimming
@@ -29,7 +29,8 @@ def holding_bucket_totals(raw: DataFrame) -> DataFrame:
     return parse_holding_totals(raw).distinct()
 
 
-def clean_holdings(raw: DataFrame, rules: SymbolRules) -> DataFrame:
+def clean_holdings(raw: DataFrame, rules: SymbolRules, dedupe_lots: bool = True,
+                   null_bucket: int | None = None) -> DataFrame:
     """The opening snapshot: one row per account, date and cleaned symbol.
 
     Steps: bucket totals, drop repeated rows, rename, normalize symbols, strip
@@ -40,15 +41,19 @@ def clean_holdings(raw: DataFrame, rules: SymbolRules) -> DataFrame:
     Cleaning is a function of the row, so removing repeats before it and
     again after it leaves the same set as removing them once after it; the
     plan keeps only the second de-duplication, one shuffle fewer.
+
+    ``dedupe_lots=False`` keeps equal lots, so they add; ``null_bucket``
+    counts unreadable buckets as that value instead of voiding the total.
     """
-    renamed = parse_holding_totals(raw).select(
+    renamed = parse_holding_totals(raw, null_bucket).select(
         F.col("SPDATE").alias("date"), F.col("SPSYMB").alias("raw_symbol"),
         F.col("SPACC").alias("accountId"), F.col("SPTROH").alias("nHeldShares"))
     normalized = with_normalized_symbol(renamed, "raw_symbol", "_normalized", rules)
     cleaned = with_suffix_stripped(normalized, "_normalized", "symbol", rules)
-    return (cleaned.select("date", "symbol", "accountId", "nHeldShares")
-            .distinct()
-            .groupBy("accountId", "date", "symbol")
+    rows = cleaned.select("date", "symbol", "accountId", "nHeldShares")
+    if dedupe_lots:
+        rows = rows.distinct()
+    return (rows.groupBy("accountId", "date", "symbol")
             .agg(F.try_sum("nHeldShares").alias("nHeldShares")))
 
 

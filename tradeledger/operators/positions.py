@@ -23,16 +23,20 @@ def _ratios(ratios: DataFrame) -> DataFrame:
     return ratios.select("date", "symbol", "ratio")
 
 
-def adjust_holdings(holdings: DataFrame, ratios: DataFrame, keep_unpriced: bool = False) -> DataFrame:
+def adjust_holdings(holdings: DataFrame, ratios: DataFrame, keep_unpriced: bool = False,
+                    null_quantity: float | None = 1.0) -> DataFrame:
     """Opening holdings in today's share units: ``quantity / ratio``.
 
     Each holding pairs with every ratio row of its date and symbol. A NULL
     ratio counts as 1 and a NULL quantity as one share. Without a price row
     the holding vanishes, unless ``keep_unpriced`` keeps it once at ratio 1.
+    ``null_quantity=None`` keeps an unknown quantity unknown instead.
     """
     how = "left" if keep_unpriced else "inner"
     joined = holdings.join(_ratios(ratios), on=["date", "symbol"], how=how)
-    qty = F.coalesce(F.col("nHeldShares").cast("double"), F.lit(1.0))
+    qty = F.col("nHeldShares").cast("double")
+    if null_quantity is not None:
+        qty = F.coalesce(qty, F.lit(float(null_quantity)))
     ratio = F.coalesce(F.col("ratio"), F.lit(1.0))
     return joined.select("date", "symbol", "accountId", F.try_divide(qty, ratio).alias("nHeldShares"))
 

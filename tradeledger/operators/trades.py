@@ -31,14 +31,17 @@ def impute_settlement_values(merged: DataFrame) -> DataFrame:
     )
 
 
-def project_trades(merged: DataFrame) -> DataFrame:
+def project_trades(merged: DataFrame, keep_ticket: bool = False) -> DataFrame:
     """Repair values and rename to the cleaned layout; symbols stay raw.
 
     ``ticket`` and ``file_name`` are dropped, so two fills with equal day,
-    parties, size and price become equal rows.
+    parties, size and price become equal rows. With ``keep_ticket`` the
+    ticket is kept as a leading column, so only copies of one ticket merge.
     """
     value = imputed_value(F.col("settlementValue"), F.col("shares"), F.col("price"))
+    lead = [F.col("ticket")] if keep_ticket else []
     return merged.select(
+        *lead,
         F.col("date").cast("int").alias("date"),
         F.col("symbol"),
         F.col("buyerAccount").alias("buyerAccountId"),
@@ -55,16 +58,18 @@ def with_clean_symbol(projected: DataFrame, rules: SymbolRules) -> DataFrame:
     return with_normalized_symbol(projected, "symbol", _CLEAN, rules)
 
 
-def clean_trades(merged: DataFrame, rules: SymbolRules, universe: DataFrame | None = None) -> DataFrame:
+def clean_trades(merged: DataFrame, rules: SymbolRules, universe: DataFrame | None = None,
+                 keep_ticket: bool = False) -> DataFrame:
     """The cleaned trade table: repaired, rescaled, deduplicated, normalized.
 
     Whole-row repeats are removed on the raw spelling, then the symbol is
     replaced by its normalized form: copies that differ only in spelling both
     survive. The de-duplication shuffle carries the narrow raw rows, and the
     symbol lookups run after it, spread over the shuffle's partitions. With
-    ``universe`` given, only rows of universe securities are kept.
+    ``universe`` given, only rows of universe securities are kept. With
+    ``keep_ticket`` two fills merge only when they share a ticket.
     """
-    staged = with_clean_symbol(project_trades(merged).distinct(), rules)
+    staged = with_clean_symbol(project_trades(merged, keep_ticket).distinct(), rules)
     if universe is not None:
         staged = staged.join(universe.select(F.col("symbol").alias(_CLEAN)), on=_CLEAN, how="left_semi")
     return staged.select(*[F.col(_CLEAN).alias(c) if c == "symbol" else F.col(c) for c in CLEAN_TRADE_COLUMNS])

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from tradeledger.operators.symbols import ADDITION_KINDS, DENY_KIND, SymbolRules, with_normalized_symbol
 
 
-def build_universe(symbol_master: DataFrame, rules: SymbolRules) -> DataFrame:
+def build_universe(symbol_master: DataFrame, rules: SymbolRules, normalize_lists: bool = False) -> DataFrame:
     """Normalized master tickers plus the added lists, minus denied symbols.
 
     Additions are taken exactly as written (an addition typed with Arabic
     letters therefore matches no cleaned symbol); denial is compared exactly
     and wins over an addition. NULL is never a member. One row per symbol.
+    With ``normalize_lists`` the added and denied names are normalized like
+    the master first, so a list typed with other letter forms still matches.
     """
     master = with_normalized_symbol(symbol_master.select("Ticker"), "Ticker", "symbol", rules).select("symbol")
     additions = rules.names(*ADDITION_KINDS)
     denied = rules.names(DENY_KIND)
+    if normalize_lists:
+        additions = with_normalized_symbol(additions, "symbol", "_n", rules).select(F.col("_n").alias("symbol"))
+        denied = with_normalized_symbol(denied, "symbol", "_n", rules).select(F.col("_n").alias("symbol"))
     return (master.unionByName(additions)
             .filter(F.col("symbol").isNotNull())
             .distinct()
