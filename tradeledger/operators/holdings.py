@@ -17,9 +17,13 @@ def parse_holding_totals(raw: DataFrame, null_bucket: int | None = None) -> Data
 
     A bucket that is not an optional sign followed by digits (after trimming
     white space), or that exceeds 64 bits, is NULL; one NULL bucket makes the
-    total NULL. Every input row is kept.
+    total NULL. Every input row is kept. With ``null_bucket`` set, an
+    unreadable bucket counts as that value instead.
     """
-    total = add_or_null(*[parse_integer_text(F.col(b)) for b in HOLDING_BUCKETS])
+    buckets = [parse_integer_text(F.col(b)) for b in HOLDING_BUCKETS]
+    if null_bucket is not None:
+        buckets = [F.coalesce(b, F.lit(null_bucket).cast("bigint")) for b in buckets]
+    total = add_or_null(*buckets)
     return raw.select("SPSYMB", "SPDATE", "SPACC", total.alias("SPTROH"))
 
 
