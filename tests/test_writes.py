@@ -73,3 +73,12 @@ def test_upsert_by_ticket_in_two_steps_equals_one(spark, data_dir):
     late = merged.filter(~(F.col("file_name") < "trades_14000101.parquet"))
     stepwise = merge_trade_versions(late, merge_trade_versions(early))
     assert compare_bags(bag(stepwise), bag(merge_trade_versions(merged))) == []
+
+
+def test_audit_tables_are_written_whole(spark, data_dir, tmp_path):
+    from tradeledger.plans.audits import AUDIT_TABLES, write_audit_tables
+    root = str(data_dir / "odd")
+    counts = {r.table: r.n_rows for r in write_audit_tables(spark, root, str(tmp_path / "audit")).collect()}
+    assert list(counts) == AUDIT_TABLES
+    for name in AUDIT_TABLES:
+        assert counts[name] == getattr(Q, name)(spark, root).count(), name
