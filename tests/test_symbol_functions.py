@@ -1,4 +1,5 @@
-"""Ticker cleaning rules on hand-written spellings, NULL included."""
+"""Ticker cleaning rules on hand-written spellings, NULL included. The
+tickers are made up for the test."""
 
 import pytest
 from pyspark.sql import functions as F
