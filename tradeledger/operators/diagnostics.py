@@ -38,9 +38,6 @@ from tradeledger.operators import positions as pos
 # Rights offers are named after their share with the letter HAH U+062D added.
 RIGHTS_LETTER = "\u062D"
 
-CAUSE_COLUMNS = ["accountId", "symbol", "first_negative_date", "min_held", "opening_shares",
-                 "unpriced_movements", "rights_activity", "cause"]
-
 _PAIR = ["accountId", "symbol"]
 
 

@@ -9,7 +9,6 @@ from tradeledger.functions.numbers import add_or_null, is_bad_integer_text, pars
 from tradeledger.operators.symbols import SymbolRules, with_normalized_symbol, with_suffix_stripped
 from tradeledger.sources.tables import HOLDING_BUCKETS, HOLDING_COLUMNS
 
-HOLDING_OUTPUT = ["accountId", "date", "symbol", "nHeldShares"]
 
 
 def parse_holding_totals(raw: DataFrame, null_bucket: int | None = None) -> DataFrame:

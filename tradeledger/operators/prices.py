@@ -12,7 +12,6 @@ from tradeledger.operators.symbols import SymbolRules, normalize_symbol_column
 FIRST_ANALYSIS_DATE = 13000101
 LAST_ANALYSIS_DATE = 14001230
 
-PRICE_OUTPUT = ["date", "symbol", "close_price", "close_price_adjusted", "shrout", "mktcap"]
 
 
 def clean_prices(raw: DataFrame, start: int = FIRST_ANALYSIS_DATE, end: int = LAST_ANALYSIS_DATE) -> DataFrame:

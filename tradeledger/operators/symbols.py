@@ -131,9 +131,3 @@ def distinct_raw_symbols(columns: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.distinct()
-
-
-def symbol_dictionary(raw: DataFrame, clean_of) -> DataFrame:
-    """``raw, clean`` for every raw spelling, ``clean_of`` mapping a frame with
-    column ``raw`` to one with an added ``clean`` column."""
-    return clean_of(raw).select("raw", "clean")
