@@ -10,7 +10,6 @@ from tradeledger.operators.symbols import SymbolRules, with_normalized_symbol, w
 from tradeledger.sources.tables import HOLDING_BUCKETS, HOLDING_COLUMNS
 
 
-
 def parse_holding_totals(raw: DataFrame, null_bucket: int | None = None) -> DataFrame:
     """Each raw holding row with its five buckets parsed and added.
 

@@ -13,7 +13,6 @@ FIRST_ANALYSIS_DATE = 13000101
 LAST_ANALYSIS_DATE = 14001230
 
 
-
 def clean_prices(raw: DataFrame, start: int = FIRST_ANALYSIS_DATE, end: int = LAST_ANALYSIS_DATE) -> DataFrame:
     """Prices within ``[start, end]``, renamed, market cap in 10^7 Rial.
 
