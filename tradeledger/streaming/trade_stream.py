@@ -8,8 +8,12 @@ in arrival order and hands each micro-batch to ``TradeBatchWriter.write``:
    touches are read back, since equal rows share a date);
 2. the new cleaned rows, their legs, their turnover per date and symbol, and
    their adjusted net movements are written under ``batch=<id>``;
-3. the balance status of every account and symbol the batch touched is
-   recomputed over its whole history and written under ``batch=<id>``.
+3. optionally, the balance status of every account and symbol the batch
+   touched is recomputed over its whole history and written under
+   ``batch=<id>``, so negative balances are flagged as each batch lands.
+   This step reads the stored history of the touched pairs, so its cost
+   grows with history; without it ``invalid_holdings()`` is derived from the
+   current positions when read, and a batch costs in proportion to its rows.
 
 Every output of batch ``N`` is written by overwriting its own ``batch=N``
 folder and reads only batches before ``N``. If the stream stops mid-batch,
@@ -61,16 +65,19 @@ class TradeBatchWriter:
 
     ``universe``, ``ratios`` (adjustment ratios) and ``opening`` (adjusted
     opening holdings) are static inputs joined to each batch.
+    ``track_balance_status`` flags negative balances per batch (step 3).
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, rules: SymbolRules,
-                 universe: DataFrame, ratios: DataFrame, opening: DataFrame):
+                 universe: DataFrame, ratios: DataFrame, opening: DataFrame,
+                 track_balance_status: bool = False):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.rules = rules
         self.universe = universe
         self.ratios = ratios
         self.opening = opening
+        self.track_balance_status = track_balance_status
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -105,7 +112,8 @@ class TradeBatchWriter:
         self._write(act.symbol_daily_turnover(in_universe), "turnover", batch_id)
         moves = pos.leg_movements(pos.adjust_legs(legs, self.ratios))
         net = self._write(pos.net_daily_movements(moves), "net_movements", batch_id)
-        self._write(self._status_of_touched(net, batch_id), "balance_status", batch_id)
+        if self.track_balance_status:
+            self._write(self._status_of_touched(net, batch_id), "balance_status", batch_id)
 
     def _status_of_touched(self, net: DataFrame, batch_id: int) -> DataFrame:
         """Whether each account and symbol touched by the batch is ever
@@ -152,8 +160,14 @@ class TradeBatchWriter:
         return pos.running_positions(pos.net_daily_movements(moves))
 
     def invalid_holdings(self) -> DataFrame:
-        """Pairs whose balance, as of the latest batch that touched them (or
-        the opening snapshot if none did), ever goes below zero."""
+        """Pairs whose balance ever goes below zero, as of the last batch.
+
+        With per-batch status tracking, each pair's flag comes from the latest
+        batch that touched it (or the opening snapshot if none did);
+        otherwise it is derived from the current positions.
+        """
+        if not self.track_balance_status:
+            return pos.invalid_holdings(self.positions())
         opening = (pos.running_positions(self.opening_net())
                    .groupBy("accountId", "symbol")
                    .agg(F.max((F.col("heldShares") < 0).cast("int")).alias("negative"))
