@@ -54,3 +54,13 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_top_accounts_limit_before_the_shuffle(spark, data_dir):
+    text = plan(Q.top_accounts_by_traded_value(spark, str(data_dir / "sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_rule_tables_are_never_collected(spark, data_dir):
+    text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
+    assert "LocalTableScan" not in text
