@@ -44,14 +44,19 @@ class SymbolRules:
         self.rules = rules
         self.aliases = aliases
 
+    def listed(self, *kinds: str) -> DataFrame:
+        """Non-NULL symbols of the given kinds, as written, repeats kept: for
+        semi and anti joins and existence checks, where repeats cannot fan out."""
+        return self.rules.filter(F.col("kind").isin(*kinds) & F.col("symbol").isNotNull()).select("symbol")
+
     def names(self, *kinds: str) -> DataFrame:
         """Distinct non-NULL symbols of the given kinds, as written."""
-        return (self.rules.filter(F.col("kind").isin(*kinds) & F.col("symbol").isNotNull())
-                .select("symbol").distinct())
+        return self.listed(*kinds).distinct()
 
     def spared_names(self) -> DataFrame:
-        return self.names(SPARE_KIND).select(F.col("symbol").alias(_FOLDED),
-                                             F.lit(True).alias(_SPARED))
+        """Names whose leading THAL is their own, once each (a left join
+        against them must not duplicate the probing row)."""
+        return self.names(SPARE_KIND).select(F.col("symbol").alias(_FOLDED), F.lit(True).alias(_SPARED))
 
     def alias_map(self) -> DataFrame:
         """One canonical name per raw spelling; the smallest wins a conflict."""

@@ -18,15 +18,15 @@ def build_universe(symbol_master: DataFrame, rules: SymbolRules, normalize_lists
     the master first, so a list typed with other letter forms still matches.
     """
     master = with_normalized_symbol(symbol_master.select("Ticker"), "Ticker", "symbol", rules).select("symbol")
-    additions = rules.names(*ADDITION_KINDS)
-    denied = rules.names(DENY_KIND)
+    additions = rules.listed(*ADDITION_KINDS)
+    denied = rules.listed(DENY_KIND)
     if normalize_lists:
         additions = with_normalized_symbol(additions, "symbol", "_n", rules).select(F.col("_n").alias("symbol"))
         denied = with_normalized_symbol(denied, "symbol", "_n", rules).select(F.col("_n").alias("symbol"))
     return (master.unionByName(additions)
             .filter(F.col("symbol").isNotNull())
-            .distinct()
-            .join(denied, on="symbol", how="left_anti"))
+            .join(denied, on="symbol", how="left_anti")
+            .distinct())
 
 
 def keep_in_universe(df: DataFrame, universe: DataFrame, column: str = "symbol") -> DataFrame:
