@@ -9,6 +9,15 @@ def test_job_names_include_the_batch():
 
 
 def test_job_command_writes_the_table(spark, data_dir, tmp_path):
+    from tradeledger.session import RECOMMENDED_CONF
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
     out = str(tmp_path / "mass")
-    assert main(["job", "mass_public_stocks", str(data_dir / "sf0.001"), out]) == 0
+    try:
+        assert main(["job", "mass_public_stocks", str(data_dir / "sf0.001"), out]) == 0
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert spark.read.parquet(out).count() > 0
