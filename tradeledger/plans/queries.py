@@ -205,6 +205,11 @@ def modal_share_of_outstanding(spark: SparkSession, root: str) -> DataFrame:
                                           ledger.prices, ledger.snapshot_date)
 
 
+def holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, holders of a final positive balance and the top ten's share."""
+    return own.holder_concentration(Ledger(spark, root).daily_positions)
+
+
 def holding_size_deciles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate deciles of opening holding size per symbol."""
     return own.holding_size_deciles(Ledger(spark, root).holdings_in_universe)
