@@ -492,7 +492,7 @@ def rebuild_portfolios(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_trade_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every trade file into a fresh cleaned table in four batches of
-    consecutive files, then repeat the last batch, which must change nothing;
+    consecutive files, then offer every file again, which loads nothing new;
     returns the load log."""
     ledger = Ledger(spark, root)
     state_dir = new_work_dir(spark, "trade-load")
