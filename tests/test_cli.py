@@ -10,7 +10,7 @@ def test_job_names_include_the_batch():
 
 def test_job_command_writes_the_table(spark, data_dir, tmp_path):
     from tradeledger.session import RECOMMENDED_CONF
-    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    before = {k: spark.conf.get(k, None) for k in [*RECOMMENDED_CONF, "spark.sql.shuffle.partitions"]}
     out = str(tmp_path / "mass")
     try:
         assert main(["job", "mass_public_stocks", str(data_dir / "sf0.001"), out]) == 0
@@ -21,3 +21,11 @@ def test_job_command_writes_the_table(spark, data_dir, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_shuffle_partitions_grow_with_the_input(spark, data_dir):
+    from tradeledger.session import shuffle_partitions_for
+    small = shuffle_partitions_for(spark, str(data_dir / "sf0.001"), minimum=1)
+    large = shuffle_partitions_for(spark, str(data_dir / "sf0.1"), minimum=1)
+    assert 1 <= small <= large
+    assert shuffle_partitions_for(spark, str(data_dir / "sf0.001")) == 200

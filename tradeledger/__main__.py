@@ -44,9 +44,10 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
 
-    from tradeledger.session import apply_recommended_conf
+    from tradeledger.session import apply_recommended_conf, shuffle_partitions_for
     spark = SparkSession.builder.appName(f"tradeledger-{args.command}").getOrCreate()
     apply_recommended_conf(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(spark, args.inputs)))
     if args.command == "rebuild":
         from tradeledger.plans.rebuild import rebuild_portfolios
         rebuild_portfolios(spark, args.inputs, args.output).show(truncate=False)

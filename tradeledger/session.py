@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tradeledger.sources.tables import INPUT_TABLES
+
 # Settings for large runs. Adaptive execution re-plans joins and coalesces
 # partitions at runtime and splits skewed join partitions; the broadcast
 # threshold is the size check that decides when a small side is broadcast.
@@ -27,6 +29,32 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` on their file systems."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hadoop_path.getFileSystem(conf)
+        if fs.exists(hadoop_path):
+            total += fs.getContentSummary(hadoop_path).getLength()
+    return total
+
+
+def shuffle_partitions_for(spark: SparkSession, root: str, expansion: float = 4.0,
+                           target_bytes: int = 200 * 1024 * 1024, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for the inputs under ``root``.
+
+    Compressed Parquet grows several-fold as shuffled rows, hence
+    ``expansion``; each reducer should get about ``target_bytes``. Adaptive
+    execution merges partitions that turn out small, so erring high is cheap
+    while erring low makes reducers spill.
+    """
+    size = input_bytes(spark, [f"{root.rstrip('/')}/{t}.parquet" for t in INPUT_TABLES])
+    return max(minimum, int(size * expansion // target_bytes) + 1)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
