@@ -53,3 +53,10 @@ def test_ticket_versions_do_not_depend_on_arrival_order(spark, data_dir):
     forward = merge_trade_versions(b, merge_trade_versions(a))
     assert compare_bags([tuple(r) for r in forward.collect()],
                         [tuple(r) for r in Q.latest_trade_versions(spark, str(data_dir / "odd")).collect()]) == []
+
+
+def test_normalized_prices_cover_at_least_as_many_legs(spark, data_dir):
+    root = str(data_dir / "odd")
+    plain = Ledger(spark, root).adjusted_legs.count()
+    cleaned = Ledger(spark, root, normalize_prices=True).adjusted_legs.count()
+    assert cleaned >= plain > 0

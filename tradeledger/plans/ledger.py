@@ -25,17 +25,25 @@ FIRST_TRADING_DATE = 13980105
 
 
 class Ledger:
-    """All tables of the portfolio batch for the inputs under ``root``."""
+    """All tables of the portfolio batch for the inputs under ``root``.
+
+    Options: ``start``/``end`` bound the price dates, ``snapshot_date`` is
+    the opening snapshot's date, ``keep_unpriced`` keeps trades and holdings
+    without a price that day at ratio 1, ``normalize_prices`` cleans price
+    tickers like trade tickers.
+    """
 
     def __init__(self, spark: SparkSession, root: str, *,
                  start: int = px.FIRST_ANALYSIS_DATE, end: int = px.LAST_ANALYSIS_DATE,
-                 snapshot_date: int = FIRST_TRADING_DATE, keep_unpriced: bool = False):
+                 snapshot_date: int = FIRST_TRADING_DATE, keep_unpriced: bool = False,
+                 normalize_prices: bool = False):
         self.spark = spark
         self.inputs = MarketTables(spark, root)
         self.start = start
         self.end = end
         self.snapshot_date = snapshot_date
         self.keep_unpriced = keep_unpriced
+        self.normalize_prices = normalize_prices
 
     @cached_property
     def rules(self) -> SymbolRules:
@@ -75,7 +83,10 @@ class Ledger:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return px.clean_prices(self.inputs.daily_prices, self.start, self.end)
+        """Clean prices; with ``normalize_prices`` their tickers are cleaned
+        like trade tickers, so prices match more symbols."""
+        prices = px.clean_prices(self.inputs.daily_prices, self.start, self.end)
+        return px.normalize_price_symbols(prices, self.rules) if self.normalize_prices else prices
 
     @cached_property
     def ratios(self) -> DataFrame:
