@@ -16,3 +16,14 @@ def test_job_matches_reference(spark, data_dir, folder, name):
     columns, expected = duckdb_rows(root, reference_sql(name))
     assert df.columns == columns
     assert compare_bags([tuple(r) for r in df.collect()], expected) == []
+
+
+@pytest.mark.parametrize("name", ["clean_trades", "clean_holdings", "daily_positions", "monthly_positions",
+                                  "mass_public_stocks", "negative_position_report", "broker_positions",
+                                  "unmatched_symbol_report", "top_accounts_by_traded_value"])
+def test_core_jobs_match_reference_at_larger_scale(spark, data_dir, name):
+    root = str(data_dir / "sf0.01")
+    df = getattr(Q, name)(spark, root)
+    columns, expected = duckdb_rows(root, reference_sql(name))
+    assert df.columns == columns
+    assert compare_bags([tuple(r) for r in df.collect()], expected) == []
