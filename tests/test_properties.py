@@ -60,3 +60,28 @@ def test_normalized_prices_cover_at_least_as_many_legs(spark, data_dir):
     plain = Ledger(spark, root).adjusted_legs.count()
     cleaned = Ledger(spark, root, normalize_prices=True).adjusted_legs.count()
     assert cleaned >= plain > 0
+
+
+def test_carried_daily_balances_match_a_brute_force_fill(spark, data_dir):
+    from tradeledger.operators.positions import carried_daily_balances
+    ledger = Ledger(spark, str(data_dir / "sf0.001"))
+    positions = ledger.daily_positions
+    calendar = positions.select("date").unionByName(ledger.prices.select("date"))
+    got = {(r.date, r.symbol, r.accountId): r.heldShares
+           for r in carried_daily_balances(positions, calendar).collect()}
+    days = sorted({r.date for r in calendar.distinct().collect()})
+    series = {}
+    for r in positions.collect():
+        series.setdefault((r.symbol, r.accountId), []).append((r.date, r.heldShares))
+    expected = {}
+    for (symbol, account), rows in series.items():
+        rows.sort()
+        i, current = 0, None
+        for d in days:
+            while i < len(rows) and rows[i][0] <= d:
+                current = rows[i][1]
+                i += 1
+            if i > 0:
+                expected[(d, symbol, account)] = current
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in expected)

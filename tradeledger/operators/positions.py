@@ -200,3 +200,26 @@ def monthly_position_valuation(monthly: DataFrame, prices: DataFrame) -> DataFra
                  F.count_distinct(F.when(F.col("close_price_adjusted").isNull(), F.col("symbol")))
                  .alias("n_unpriced"),
                  F.sum(F.col("heldShares") * F.col("close_price_adjusted")).alias("portfolio_value")))
+
+
+def carried_daily_balances(positions: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Each pair's position on every calendar day from its first active day
+    to the last calendar day, carried forward between active days.
+
+    ``calendar_dates`` holds the days to fill (one ``date`` column, repeats
+    allowed) and must include every position date. Days are numbered with one
+    ordered window over the calendar (one row per trading day); each position
+    row then expands to the day numbers up to the pair's next active day, so
+    the work is spread over the positions' own partitions. The output has one
+    row per pair and day: its size is the feature, not a side effect.
+    """
+    days = calendar_dates.select("date").distinct()
+    numbered = days.withColumn("day", F.row_number().over(Window.orderBy("date")).cast("int"))
+    last_day = numbered.agg(F.max("day")).scalar()
+    history = positions.join(numbered, on="date")
+    nxt = F.lead("day").over(_history("accountId").orderBy("day"))
+    spans = history.withColumn("until", F.coalesce(nxt - 1, last_day))
+    filled = spans.select("symbol", "accountId", "heldShares", "netCashOut", "netCashIn",
+                          F.explode(F.sequence("day", "until")).alias("day"))
+    return (filled.join(numbered, on="day")
+            .select("date", "symbol", "accountId", "heldShares", "netCashOut", "netCashIn"))
