@@ -36,3 +36,13 @@ def test_seconds_within_day(spark):
     df = spark.createDataFrame([(0,), (93015,), (235959,), (None,)], "t int")
     got = [r[0] for r in df.select(seconds_within_day(F.col("t"))).collect()]
     assert got == [0, 34215, 86399, None]
+
+
+def test_overflow_gives_null_not_an_error(spark):
+    from tradeledger.functions.numbers import add_or_null, imputed_value
+    big = 2**62
+    df = spark.createDataFrame([(None, big, 8), (0, 3, 4), (5, big, 8)], "v bigint, shares bigint, price bigint")
+    got = [r[0] for r in df.select(imputed_value(F.col("v"), F.col("shares"), F.col("price"))).collect()]
+    assert got == [None, 12, 5]
+    sums = df.select(add_or_null(F.col("shares"), F.col("shares"), F.col("price"))).collect()
+    assert [r[0] for r in sums] == [None, 10, None]
