@@ -62,3 +62,12 @@ def test_causes_cover_exactly_the_invalid_pairs(spark, market):
     causes = {(r.accountId, r.symbol) for r in Q.negative_balance_causes(spark, market).collect()}
     invalid = {(r.accountId, r.symbol) for r in Q.invalid_holdings(spark, market).collect()}
     assert causes == invalid
+
+
+def test_rights_cover_the_converted_sale(spark, market):
+    rows = [r.asDict() for r in Q.rights_conversion_matches(spark, market).collect()]
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["accountId"], r["symbol"], r["rights_symbol"]) == (2, "AAA", RIGHTS)
+    assert (r["first_negative_date"], r["shortfall"], r["rights_peak"], r["rights_final"], r["covered"]) == (
+        13980107, 5.0, 5.0, 5.0, True)

@@ -96,3 +96,34 @@ def negative_balance_causes(positions: DataFrame, positions_keep_unpriced: DataF
     return joined.select(*_PAIR, "first_negative_date", "min_held", "opening_shares",
                          unpriced_total.cast("bigint").alias("unpriced_movements"),
                          rights_activity.alias("rights_activity"), cause.alias("cause"))
+
+
+def rights_conversion_matches(positions: DataFrame) -> DataFrame:
+    """Negative share balances that rights held by the same account can cover.
+
+    Rights offers convert into shares off the exchange, so an account that
+    sells converted shares shows a negative balance in the share while its
+    rights balance stays up. For each account and share that goes negative
+    and whose rights offer (the share's name plus the rights letter) the
+    account ever held: ``shortfall`` (minus the lowest balance),
+    ``rights_peak`` (the highest rights balance on or before the first
+    negative date, NULL if none yet), ``rights_final`` (the rights balance on
+    its latest date) and ``covered`` (the peak is at least the shortfall).
+    Everything is joined per account and share; a pair's rights history is
+    at most one row per trading day.
+    """
+    report = pos.negative_position_report(positions).select(*_PAIR, "first_negative_date", "min_held")
+    rights = (positions.filter(F.col("symbol").endswith(RIGHTS_LETTER))
+              .select(F.col("accountId").alias("_r_acc"),
+                      F.col("symbol").substr(F.lit(1), F.length("symbol") - 1).alias("_r_sym"),
+                      F.col("symbol").alias("rights_symbol"), F.col("date").alias("_r_date"),
+                      F.col("heldShares").alias("_r_held")))
+    cond = [F.col("accountId").eqNullSafe(F.col("_r_acc")), F.col("symbol") == F.col("_r_sym")]
+    joined = report.join(rights, on=cond, how="inner")
+    peak = F.max(F.when(F.col("_r_date") <= F.col("first_negative_date"), F.col("_r_held")))
+    out = (joined.groupBy(*_PAIR, "rights_symbol", "first_negative_date", "min_held")
+           .agg(peak.alias("rights_peak"), F.max_by("_r_held", "_r_date").alias("rights_final")))
+    shortfall = -F.col("min_held")
+    return out.select(*_PAIR, "rights_symbol", "first_negative_date", shortfall.alias("shortfall"),
+                      "rights_peak", "rights_final",
+                      F.coalesce(F.col("rights_peak") >= shortfall, F.lit(False)).alias("covered"))

@@ -141,6 +141,11 @@ def negative_balance_causes(spark: SparkSession, root: str) -> DataFrame:
                                         ledger.legs, ledger.ratios, ledger.holdings_in_universe)
 
 
+def rights_conversion_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Negative share balances next to the same account's rights balances."""
+    return diag.rights_conversion_matches(Ledger(spark, root).daily_positions)
+
+
 def monthly_position_valuation(spark: SparkSession, root: str) -> DataFrame:
     """Month-end portfolio value per account at each position's adjusted close."""
     ledger = Ledger(spark, root)
