@@ -82,3 +82,10 @@ def test_audit_tables_are_written_whole(spark, data_dir, tmp_path):
     assert list(counts) == AUDIT_TABLES
     for name in AUDIT_TABLES:
         assert counts[name] == getattr(Q, name)(spark, root).count(), name
+
+
+def test_version_table_is_empty_before_any_merge(spark, tmp_path):
+    from tradeledger.operators.versions import VERSION_COLUMNS
+    from tradeledger.plans.versions import TradeVersionTable
+    empty = TradeVersionTable(spark, str(tmp_path / "none")).current()
+    assert empty.columns == VERSION_COLUMNS and empty.count() == 0

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tradeledger.operators.versions import VERSION_COLUMNS, merge_trade_versions
 from tradeledger.plans.incremental import path_exists
 from tradeledger.sources.sinks import write_table
+from tradeledger.sources.tables import TRADE_SCHEMA
+
+VERSION_SCHEMA = ", ".join([f"{c} {t}" for c, t in TRADE_SCHEMA if c == "ticket"]
+                           + [f"{c} {t}" for c, t in TRADE_SCHEMA if c != "ticket"] + ["n_versions bigint"])
 
 
 class TradeVersionTable:
@@ -36,17 +40,19 @@ class TradeVersionTable:
     def _version_path(self, n: int) -> str:
         return f"{self.root}/version={n}"
 
-    def current(self) -> DataFrame | None:
-        """The table as of the last committed merge, or None before any."""
+    def current(self) -> DataFrame:
+        """The table as of the last committed merge; empty before any."""
         n = self.current_version()
-        return None if n is None else self.spark.read.parquet(self._version_path(n)).select(*VERSION_COLUMNS)
+        if n is None:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        return self.spark.read.parquet(self._version_path(n)).select(*VERSION_COLUMNS)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Upsert merged-layout trade rows of newly arrived files by ticket."""
         log = self._log()
         fresh = rows if log is None else rows.join(log.select("file_name"), on="file_name", how="left_anti")
         n = self.current_version()
-        merged = merge_trade_versions(fresh, self.current())
+        merged = merge_trade_versions(fresh, None if n is None else self.current())
         target = 0 if n is None else n + 1
         write_table(merged, self._version_path(target))
         files = fresh.select("file_name").distinct().withColumn("version", F.lit(target))
