@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeledger.llm.common import bound_batches
+
 BUCKETS = 48
 EXCERPT = 500
 BLOCK = 2000
@@ -83,6 +85,7 @@ def identify_language(documents: DataFrame, dictionaries: dict[str, bytes], marg
     false where the smallest size is not at least ``margin`` below the next, as a
     share of it.
     """
+    bound_batches(documents.sparkSession)
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
     found = documents.select(F.struct("*").alias("row"), _classifier(dictionaries, margin)(letters).alias("found"))
     return found.select("row", "found.*")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tradeledger.llm.common import Batches, list_array, saved, texts
+from tradeledger.llm.common import Batches, bound_batches, list_array, saved, texts
 
 HEAD, ENDINGS = 127, 128
 SYMBOLS = 1 + HEAD + ENDINGS
@@ -221,6 +221,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     (tokens seen in training), ``train_tokens``, ``base_score`` (smoothed unigram)
     and ``score`` (the neural model).
     """
+    bound_batches(documents.sparkSession)
     known = documents.filter(training)
     counts = saved(known.select("text").mapInArrow(_count, "word long, ending int, n long")
                    .groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.common import Batches, texts
+from tradeledger.llm.common import Batches, bound_batches, texts
 
 BUCKETS = 1500
 SEGMENT = 40
@@ -171,6 +171,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, buckets: int = BUCKET
 def score_quality(documents: DataFrame, model: ChainModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the text is good."""
 
+    bound_batches(documents.sparkSession)
     def run(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tradeledger.llm.common import NO_ID, U64, Batches, list_array, mix, saved, texts, word_hashes
+from tradeledger.llm.common import NO_ID, U64, Batches, bound_batches, list_array, mix, saved, texts, word_hashes
 from tradeledger.llm.components import connected_components
 
 CHUNKS, CHUNK = 8, 5
@@ -137,6 +137,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     ``component_id`` (smallest id of the group), ``kept``, ``group_key`` (one for
     each group, NULL without words) and ``text_key`` (a hash of the text).
     """
+    bound_batches(documents.sparkSession)
     source = documents.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("rank"), "text",
                               F.xxhash64("text").alias("text_key"))
     docs = saved(source.mapInArrow(

@@ -1,8 +1,8 @@
 """Packing documents into training sequences, similar documents side by side.
 
-A document's hashed word vector is projected to a few dimensions, and its place
-on the Hilbert curve through them is its key. Range-sorted by key, documents
-with similar words are neighbours. Each range is then cut into sequences of
+A document's hashed vector of letter pairs is projected to a few dimensions, and
+its place on the Hilbert curve through them is its key. Range-sorted by key,
+documents with similar words are neighbours. Each range is then cut into sequences of
 ``length`` tokens; a document may continue in the next sequence. What is left at
 the end of a range is cut at powers of two, which need no padding, so that every
 token stands in exactly one sequence and no sequence is padded.
@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.common import U64, Batches, texts, word_hashes
+from tradeledger.llm.common import Batches, bound_batches, texts
 
 LENGTH = 4096
 DIMENSIONS, BITS, FEATURES = 3, 16, 1024
-CACHED_WORDS = 400_000
+YIELDED = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -62,7 +63,8 @@ def _text_keys():
         vectors = np.zeros((len(text), DIMENSIONS))
         for i, t in enumerate(text.cast(pa.binary()).to_pylist()):
             if t:
-                counts = np.bincount((word_hashes(t) % U64(FEATURES)).astype(np.int64), minlength=FEATURES)
+                letters = np.frombuffer(t, np.uint8).astype(np.uint16)
+                counts = np.bincount((letters[1:] * 37 + letters[:-1]) % FEATURES, minlength=FEATURES)
                 vectors[i] = counts @ axes / max(1.0, np.sqrt(counts @ counts))
         scaled = np.clip((vectors + 4) / 8, 0, 1) * ((1 << BITS) - 1)
         return pa.array(hilbert_keys(scaled.astype(np.int64), BITS))
@@ -124,7 +126,7 @@ def _pack(tokenizer: str, length: int, end: int):
 
         held = 0
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 ids = encode(text) + last
                 waiting.append((doc, 0, ids, len(ids) // 4))
@@ -134,6 +136,10 @@ def _pack(tokenizer: str, length: int, end: int):
                     rows += done
                     held -= length
                     sequence += 1
+                    size += length
+                if size > YIELDED:
+                    yield table(rows)
+                    rows, size = [], 0
             if rows:
                 yield table(rows)
         rows = []
@@ -157,6 +163,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int, length: int =
     document's ids before it), ``length``, ``ids`` (little-endian 32-bit
     integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
     """
+    bound_batches(documents.sparkSession)
     keyed = documents.select("doc_id", "text").withColumn("key", _text_keys()("text"))
     ranges = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text")
     return ranges.select("doc_id", "text").mapInArrow(

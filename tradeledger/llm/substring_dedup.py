@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.common import NO_ID, Batches, RollingHash, list_array, saved, texts, word_hashes
+from tradeledger.llm.common import NO_ID, Batches, RollingHash, bound_batches, list_array, saved, texts, word_hashes
 
 WINDOW = 50
 
@@ -119,6 +119,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     ``removed`` (word positions at which removed intervals start and end, in
     turns). One text shuffle serves both joins that need texts.
     """
+    bound_batches(documents.sparkSession)
     docs = documents.select(
         "doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("rank"),
         F.xxhash64("text").alias("text_key"))

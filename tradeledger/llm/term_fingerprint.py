@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.common import U64, Batches, mix, texts, word_hashes
+from tradeledger.llm.common import U64, Batches, bound_batches, mix, texts, word_hashes
 
 RARE, COMMON = 0.001, 0.05
 MAX_TERMS = 1_000_000
@@ -49,6 +49,7 @@ def _frequencies(batches: Batches) -> Batches:
 
 def build_lexicon(documents: DataFrame, rare: float = RARE, common: float = COMMON) -> np.ndarray:
     """Sorted hashes of the terms in between ``rare`` and ``common`` of all documents."""
+    bound_batches(documents.sparkSession)
     frequencies = (documents.select("text").mapInArrow(_frequencies, "term long, n long")
                    .groupBy("term").agg(F.sum("n").alias("n"))).persist()
     try:
