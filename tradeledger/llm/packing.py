@@ -88,15 +88,24 @@ class WordEncoder:
 
     def __call__(self, text: bytes) -> bytes:
         words = text.split()
-        new = list(set(words).difference(self._known))
+        new = [w for w in set(words) if w not in self._known]
         if new:
             if len(self._known) > CACHED_WORDS:
                 self._known.clear()
                 new = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self._learn(new)
         return b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words in one call and deal its ids out by their places."""
+        spelled = [w.decode() for w in words]
+        starts = np.cumsum([0] + [len(w) + 1 for w in spelled])
+        found = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
+        places = np.array([start for start, _ in found.offsets], np.int64)
+        cuts = np.searchsorted(places, starts).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self._known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
 
 def _pack(tokenizer: str, length: int, end: int):
     def run(batches: Batches) -> Batches:
