@@ -25,7 +25,7 @@ def test_rebuild_writes_every_table_and_reruns_the_same(spark, data_dir, tmp_pat
         assert first[name] == getattr(Q, name)(spark, root).count(), name
     again = {r.table: r.n_rows for r in rebuild_portfolios(spark, root, str(tmp_path / "out")).collect()}
     assert again == first
-    written = spark.read.parquet(str(tmp_path / "out" / "daily_positions"))
+    written = spark.read.parquet(str(tmp_path / "out" / "daily_positions")).drop("month")
     assert compare_bags(bag(written), bag(Q.daily_positions(spark, root))) == []
 
 

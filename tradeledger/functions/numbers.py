@@ -38,11 +38,14 @@ def is_bad_integer_text(c: Column) -> Column:
 
 
 def add_or_null(*cols: Column) -> Column:
-    """Sum of the columns; NULL when any is NULL or the sum overflows."""
-    total = cols[0]
+    """Sum of the columns; NULL when any is NULL or the sum exceeds 64 bits.
+
+    Added as decimals, so that only the full sum has to fit.
+    """
+    total = cols[0].cast("decimal(20,0)")
     for c in cols[1:]:
-        total = F.try_add(total, c)
-    return total
+        total = total + c.cast("decimal(20,0)")
+    return total.try_cast("bigint")
 
 
 def imputed_value(value: Column, shares: Column, price: Column) -> Column:

@@ -11,7 +11,7 @@ holds at most one row per trading day, however skewed the trading is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions.numbers import MONEY_SUM_TYPE, MONEY_TYPE, money_zero, month_of
@@ -186,20 +186,57 @@ def daily_trade_flows(legs: DataFrame) -> DataFrame:
                  F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("cashIn")))
 
 
-def monthly_position_valuation(monthly: DataFrame, prices: DataFrame) -> DataFrame:
-    """Month-end portfolio value per account.
+def monthly_position_valuation(portfolios: DataFrame) -> DataFrame:
+    """Value of everything an account owns at each month end.
 
-    Each month-end position is valued at the adjusted close of its own date
-    (once per price row of that date and symbol); ``n_unpriced`` counts the
-    positions with no price that day, whose value is unknown and left out.
+    ``n_positions`` counts the symbols with a balance, ``n_unpriced`` those
+    without any price so far, whose value is unknown and left out. Values add up
+    as decimals, so that the order of rows does not matter.
     """
-    px = prices.select("date", "symbol", "close_price_adjusted")
-    valued = monthly.join(px, on=["date", "symbol"], how="left")
-    return (valued.groupBy("month", "accountId")
-            .agg(F.count_distinct("symbol").alias("n_positions"),
-                 F.count_distinct(F.when(F.col("close_price_adjusted").isNull(), F.col("symbol")))
-                 .alias("n_unpriced"),
-                 F.sum(F.col("heldShares") * F.col("close_price_adjusted")).alias("portfolio_value")))
+    return (portfolios.groupBy("month", "accountId")
+            .agg(F.count(F.lit(1)).alias("n_positions"),
+                 F.count_if(F.col("price_date").isNull()).alias("n_unpriced"),
+                 F.sum(F.col("value").cast("decimal(28,4)")).cast("double").alias("portfolio_value")))
+
+
+def _carry_by_month(rows: DataFrame, keys: list[str], last: Column) -> DataFrame:
+    """Repeat each month's row until the month before the key's next one.
+
+    ``rows`` has one row per key and ``month`` (``yyyyMM``). ``last`` is the
+    number of the last month to fill.
+    """
+    number = (F.floor(F.col("month") / 100) * 12 + F.col("month") % 100 - 1).cast("int")
+    numbered = rows.withColumn("_number", number)
+    following = F.lead("_number").over(Window.partitionBy(*keys).orderBy("_number"))
+    spans = numbered.withColumn("_until", F.coalesce(following - 1, F.greatest("_number", last)))
+    filled = spans.withColumn("_number", F.explode(F.sequence("_number", "_until"))).drop("_until")
+    return (filled.withColumn("month", (F.floor(F.col("_number") / 12) * 100 + F.col("_number") % 12 + 1).cast("int"))
+            .drop("_number"))
+
+
+def month_end_portfolios(monthly: DataFrame, prices: DataFrame) -> DataFrame:
+    """What every account owned at each month end and what it was worth.
+
+    ``monthly`` has each pair's last daily position of its active months. The
+    position stands until the pair's next active month, so holdings that
+    nobody touched are listed too. Every holder of a symbol gets the same price,
+    the last one known by the end of the month.
+    """
+    months = monthly.select("month").distinct()
+    top = months.agg(F.max("month")).scalar()
+    last = (F.floor(top / 100) * 12 + top % 100 - 1).cast("int")
+    held = (_carry_by_month(monthly.select("month", "symbol", "accountId", "date", "heldShares"),
+                            ["symbol", "accountId"], last)
+            .join(months, "month").withColumn("heldShares", F.round("heldShares", 3))
+            .filter(F.col("heldShares") != 0))
+    closes = (prices.filter(F.col("close_price_adjusted").isNotNull())
+              .groupBy("symbol", F.floor(F.col("date") / 100).cast("int").alias("month"))
+              .agg(F.max(F.struct("date", "close_price_adjusted")).alias("close")))
+    known = _carry_by_month(closes, ["symbol"], last)
+    return (held.join(known, ["month", "symbol"], "left")
+            .select("month", "symbol", "accountId", "date", "heldShares", F.col("close.date").alias("price_date"),
+                    F.col("close.close_price_adjusted").alias("close_price_adjusted"),
+                    (F.col("heldShares") * F.col("close.close_price_adjusted")).alias("value")))
 
 
 def carried_daily_balances(positions: DataFrame, calendar_dates: DataFrame) -> DataFrame:

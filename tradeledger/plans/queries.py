@@ -31,6 +31,7 @@ from tradeledger.operators.versions import merge_trade_versions
 from tradeledger.plans.incremental import TradeFileLoader, load_in_batches
 from tradeledger.plans.ledger import FIRST_TRADING_DATE, Ledger
 from tradeledger.plans.rebuild import rebuild_portfolios as run_rebuild
+from tradeledger.plans.rebuild import write_monthly_facts
 from tradeledger.session import new_work_dir
 
 # ---------------------------------------------------------------- core batch
@@ -147,9 +148,14 @@ def rights_conversion_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_position_valuation(spark: SparkSession, root: str) -> DataFrame:
-    """Month-end portfolio value per account at each position's adjusted close."""
+    """Value of everything an account owns at each month end."""
+    return pos.monthly_position_valuation(month_end_portfolios(spark, root))
+
+
+def month_end_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """What every account owned at each month end, untouched holdings included, and its worth."""
     ledger = Ledger(spark, root)
-    return pos.monthly_position_valuation(ledger.monthly_positions, ledger.prices)
+    return pos.month_end_portfolios(ledger.monthly_positions, ledger.prices)
 
 
 def account_monthly_cash_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -495,6 +501,14 @@ def rebuild_portfolios(spark: SparkSession, root: str) -> DataFrame:
     return run_rebuild(spark, root, new_work_dir(spark, "rebuild"))
 
 
+def monthly_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store trades, legs and daily positions by month in a fresh folder under the
+    session's checkpoint folder; one row per table and month with its row count."""
+    ledger = Ledger(spark, root)
+    return write_monthly_facts({"clean_trades": ledger.clean_trades, "trade_legs": ledger.legs,
+                                "daily_positions": ledger.daily_positions}, new_work_dir(spark, "monthly-facts"))
+
+
 def incremental_trade_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every trade file into a fresh cleaned table in four batches of
     consecutive files, then offer every file again, which loads nothing new;

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace the table at ``path`` as a whole."""
+    """Replace the table at ``path`` as a whole.
+
+    Rows are gathered by partition before writing, so that each partition has
+    about one file; a large one is still split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -96,7 +96,7 @@ class TradeBatchWriter:
         out = df.select(*[f.split(" ")[0] for f in STORED_SCHEMAS[table].split(", ")])
         writer = out.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer = out.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
         writer.parquet(self.path(table, batch_id))
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table, batch_id))
 
@@ -181,6 +181,11 @@ class TradeBatchWriter:
                 .select("accountId", "symbol", F.lit(1).alias("invalidHolding")))
 
 
+# Spark skips files much older than the newest one seen, by default 7 days.
+# Copies that keep their times and backfills are older, and must be read too.
+MAX_FILE_AGE = "36500d"
+
+
 def read_trade_file_stream(spark: SparkSession, landing: list[tuple[str, StructType]],
                            files_per_batch: int) -> DataFrame:
     """One stream over every landing folder, in the merged trade layout.
@@ -192,6 +197,7 @@ def read_trade_file_stream(spark: SparkSession, landing: list[tuple[str, StructT
     streams = [conform_trades(spark.readStream.schema(schema)
                               .option("maxFilesPerTrigger", files_per_batch)
                               .option("latestFirst", "false")
+                              .option("maxFileAge", MAX_FILE_AGE)
                               .parquet(folder), folder)
                for folder, schema in landing]
     merged = streams[0]
