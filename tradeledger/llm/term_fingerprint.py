@@ -93,10 +93,16 @@ def likeness(a: Column, b: Column) -> Column:
     The ``COMPARED`` smallest such parts count; larger ones change with any edit.
     Equal fingerprints are fully alike, also those of texts without terms.
     """
-    places = F.sequence(F.lit((SIZES * DRAWS - 1) * DIGITS + 1), F.lit(1), F.lit(-DIGITS))
-    none = "0" * DIGITS
-    parts = F.transform(places, lambda i: F.struct(
-        F.substring(a, i, F.lit(DIGITS)).alias("a"), F.substring(b, i, F.lit(DIGITS)).alias("b")))
-    held = F.slice(F.filter(parts, lambda p: (p.a != none) | (p.b != none)), 1, COMPARED)
-    equal = F.size(F.filter(held, lambda p: p.a == p.b))
-    return F.when(a == b, F.lit(1.0)).otherwise(equal / F.greatest(F.size(held), F.lit(1))).cast("double")
+
+    def alike(first: pa.Array, second: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(first.to_pylist(), second.to_pylist()):
+            left, right = (np.frombuffer(bytes.fromhex(t or ""), ">u2")[::-1] for t in (x, y))
+            if x == y or len(left) != len(right):
+                found.append(float(x == y))
+                continue
+            held = np.flatnonzero((left != 0) | (right != 0))[:COMPARED]
+            found.append(float((left[held] == right[held]).mean()) if len(held) else 0.0)
+        return pa.array(found, pa.float64())
+
+    return F.arrow_udf(alike, "double")(a, b)
