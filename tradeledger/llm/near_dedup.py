@@ -13,8 +13,9 @@ groups of which one stays.
    15 share a key. Beyond it most do too: at a similarity of 0.85 a pair is
    missed with a chance below 1 in a million.
 3. Large groups of near copies are settled without forming their pairs: each key
-   compares its classes with one hub, the class that shares most keys with
-   others. In a second pass, classes of a key with different hubs are compared
+   compares its classes with one hub, first the class that shares most keys with
+   others, then a random one. Classes that links already connect are not compared
+   again. Only classes of a key that are still unconnected after that are compared
    with each other. A parity bitmap of each set gives a lower bound on the
    difference of two sets, and pairs that cannot reach the threshold are dropped
    inside the join.
@@ -42,6 +43,7 @@ from tradeledger.llm.components import connected_components
 CHUNKS, CHUNK = 8, 5
 SYMBOLS = CHUNKS * CHUNK
 PARITY_WORDS = 16
+RANDOM_HUBS = 1
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -130,6 +132,23 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _to_hubs(places: DataFrame, order: Column) -> DataFrame:
+    """Pairs of each key's hub, the class highest in ``order``, and classes of other groups."""
+    hubs = places.groupBy("lookup").agg(
+        F.max(F.struct(order.alias("order"), "class_key", "hub_group")).alias("hub"))
+    return (places.join(hubs, "lookup").filter("hub_group != hub.hub_group")
+            .select(F.col("hub.class_key").alias("a"), F.col("class_key").alias("b")).distinct())
+
+
+def _open_places(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """``places`` with their new groups, for keys that still hold more than one group."""
+    renewed = (places.drop("hub_group").join(groups.withColumnRenamed("id", "class_key"), "class_key", "left")
+               .select("lookup", "class_key", "degree", F.coalesce("component_id", "class_key").alias("hub_group")))
+    several = (renewed.groupBy("lookup").agg(F.min("hub_group").alias("low"), F.max("hub_group").alias("high"))
+               .filter("low < high").select("lookup"))
+    return renewed.join(several, "lookup")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar.
 
@@ -156,25 +175,19 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
                  .mapInArrow(_sets(shingle), "class_key long, shingles array<long>")
                  .dropDuplicates(["class_key"]), "shingle-sets")
 
-    seats = shared.select("lookup", "class_key").join(facts, "class_key")
-    hubs = (seats.groupBy("lookup").agg(F.max(F.struct("degree", "class_key")).alias("hub"))
-            .select("lookup", "hub"))
-    to_hub = (shared.join(hubs, "lookup").filter("class_key != hub.class_key")
-              .groupBy(F.col("hub.class_key").alias("a"), F.col("class_key").alias("b"))
-              .agg(F.max("hub.degree").alias("degree")))
-    spokes = saved(_confirm(to_hub, sets, percent).join(to_hub, ["a", "b"]), "hub-links")
-    settled = spokes.groupBy("b").agg(F.max(F.struct("degree", "a")).alias("hub"))
-    places = saved(seats.join(settled.select(F.col("b").alias("class_key"), F.col("hub.a").alias("hub")),
-                              "class_key", "left")
-                   .withColumn("hub", F.coalesce("hub", "class_key")), "places")
-    open_keys = (places.groupBy("lookup").agg(F.min("hub").alias("low"), F.max("hub").alias("high"))
-                 .filter("low < high").select("lookup"))
-    rest = places.join(open_keys, "lookup")
+    places = (shared.select("lookup", "class_key").join(facts.select("class_key", "degree"), "class_key")
+              .withColumn("hub_group", F.col("class_key")))
+    links = None
+    for order in (F.col("degree"), *(F.xxhash64("lookup", "class_key", F.lit(i)) for i in range(RANDOM_HUBS))):
+        found = saved(_confirm(_to_hubs(places, order), sets, percent), "hub-links")
+        links = found if links is None else links.union(found)
+        places = saved(_open_places(places, connected_components(links)), "places")
+    rest = places.join(facts.select("class_key", "n_shingles", "parity"), "class_key")
     across = (rest.alias("x").join(rest.alias("y"), (F.col("x.lookup") == F.col("y.lookup"))
                                    & (F.col("x.class_key") < F.col("y.class_key"))
-                                   & (F.col("x.hub") != F.col("y.hub")) & _may_reach(percent))
+                                   & (F.col("x.hub_group") != F.col("y.hub_group")) & _may_reach(percent))
               .select(F.col("x.class_key").alias("a"), F.col("y.class_key").alias("b")).distinct())
-    links = spokes.select("a", "b").union(_confirm(across, sets, percent))
+    links = links.union(_confirm(across, sets, percent))
     groups = connected_components(links).select(F.col("id").alias("class_key"), F.col("component_id").alias("group_key"))
     grouped = (classes.join(groups, "class_key", "left")
                .select("class_key", "first", F.coalesce("group_key", "class_key").alias("group_key")))
