@@ -27,6 +27,12 @@ def _hook(links: DataFrame, upward: bool) -> DataFrame:
             .union(least.select("a", F.col("low").alias("b"))).filter("a > b").distinct())
 
 
+def _state(links: DataFrame) -> tuple:
+    """Number and hash sum of the links, which tell whether a round changed any."""
+    code = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(links.agg(F.count("*"), F.sum(code)).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id: columns ``id``, ``component_id``.
 
@@ -34,18 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     directions; ids without a link to another id are not returned. Alternates
     large-star and small-star steps, which end in a star around each
     component's smallest id after about the logarithm of the longest path. Each
-    round is written to the shared checkpoint folder; only a count of changed
-    links reaches the driver.
+    round is written to the shared checkpoint folder; only the number of links and
+    the sum of their hashes reach the driver.
+
+    Earlier results may stand in for the links they came from: that saves rounds.
     """
     a, b = links.columns
     stars = saved(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                   .filter("a > b").distinct(), "links")
-    while True:
-        hooked = saved(_hook(_hook(stars, upward=True), upward=False), "links")
-        changed = hooked.join(stars, ["a", "b"], "left_anti").limit(1).count()
-        same_size = changed == 0 and hooked.count() == stars.count()
-        stars = hooked
-        if same_size:
-            break
+    before, after = None, _state(stars)
+    while before != after:
+        stars = saved(_hook(_hook(stars, upward=True), upward=False), "links")
+        before, after = after, _state(stars)
     top = stars.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(top)

@@ -177,18 +177,18 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
 
     places = (shared.select("lookup", "class_key").join(facts.select("class_key", "degree"), "class_key")
               .withColumn("hub_group", F.col("class_key")))
-    links = None
+    groups = None
     for order in (F.col("degree"), *(F.xxhash64("lookup", "class_key", F.lit(i)) for i in range(RANDOM_HUBS))):
-        found = saved(_confirm(_to_hubs(places, order), sets, percent), "hub-links")
-        links = found if links is None else links.union(found)
-        places = saved(_open_places(places, connected_components(links)), "places")
+        found = _confirm(_to_hubs(places, order), sets, percent)
+        groups = connected_components(found if groups is None else groups.union(found))
+        places = saved(_open_places(places, groups), "places")
     rest = places.join(facts.select("class_key", "n_shingles", "parity"), "class_key")
     across = (rest.alias("x").join(rest.alias("y"), (F.col("x.lookup") == F.col("y.lookup"))
                                    & (F.col("x.class_key") < F.col("y.class_key"))
                                    & (F.col("x.hub_group") != F.col("y.hub_group")) & _may_reach(percent))
               .select(F.col("x.class_key").alias("a"), F.col("y.class_key").alias("b")).distinct())
-    links = links.union(_confirm(across, sets, percent))
-    groups = connected_components(links).select(F.col("id").alias("class_key"), F.col("component_id").alias("group_key"))
+    groups = (connected_components(groups.union(_confirm(across, sets, percent)))
+              .select(F.col("id").alias("class_key"), F.col("component_id").alias("group_key")))
     grouped = (classes.join(groups, "class_key", "left")
                .select("class_key", "first", F.coalesce("group_key", "class_key").alias("group_key")))
     leaders = grouped.groupBy("group_key").agg(F.min("first").alias("leader"))
