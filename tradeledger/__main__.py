@@ -3,6 +3,7 @@
     python -m tradeledger rebuild  INPUTS OUTPUT     # every output table
     python -m tradeledger audits   INPUTS OUTPUT     # quarantines and file audits
     python -m tradeledger load     INPUTS STATE      # add new trade files to a stored table
+    python -m tradeledger versions INPUTS STATE      # upsert new trade files by ticket
     python -m tradeledger job NAME INPUTS OUTPUT     # one named job, written as Parquet
     python -m tradeledger jobs                       # list the named jobs
 
@@ -29,7 +30,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradeledger", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("rebuild", "audits", "load"):
+    for name in ("rebuild", "audits", "load", "versions"):
         p = sub.add_parser(name)
         p.add_argument("inputs")
         p.add_argument("output")
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
         from tradeledger.plans.ledger import Ledger
         ledger = Ledger(spark, args.inputs)
         TradeFileLoader(spark, args.output, ledger.rules).load(ledger.merged_trades).show(truncate=False)
+    elif args.command == "versions":
+        from tradeledger.plans.ledger import Ledger
+        from tradeledger.plans.versions import TradeVersionTable
+        TradeVersionTable(spark, args.output).merge(Ledger(spark, args.inputs).merged_trades)
     else:
         if args.name not in job_names():
             parser.error(f"unknown job {args.name}; see `python -m tradeledger jobs`")
