@@ -1,6 +1,11 @@
 """The command line writes a named job as a table."""
 
+import pytest
+
 from tradeledger.__main__ import job_names, main
+from tradeledger.plans.queries import latest_trade_versions
+from tradeledger.plans.versions import TradeVersionTable
+from tradeledger.session import RECOMMENDED_CONF
 
 
 def test_job_names_include_the_batch():
@@ -8,21 +13,30 @@ def test_job_names_include_the_batch():
     assert {"daily_positions", "clean_trades", "rebuild_portfolios", "negative_balance_causes"} <= set(names)
 
 
-def test_job_command_writes_the_table(spark, data_dir, tmp_path):
-    from tradeledger.session import RECOMMENDED_CONF
+@pytest.fixture
+def settings(spark):
+    """Puts back the session settings that the command line changes."""
     before = {k: spark.conf.get(k, None) for k in [*RECOMMENDED_CONF, "spark.sql.shuffle.partitions"]}
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_job_command_writes_the_table(spark, data_dir, tmp_path, settings):
     out = str(tmp_path / "mass")
-    try:
-        assert main(["job", "mass_public_stocks", str(data_dir / "sf0.001"), out]) == 0
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    assert main(["job", "mass_public_stocks", str(data_dir / "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
 
 
+def test_versions_command_upserts_by_ticket(spark, data_dir, tmp_path, settings):
+    inputs, out = str(data_dir / "sf0.001"), str(tmp_path / "versions")
+    assert main(["versions", inputs, out]) == 0
+    assert TradeVersionTable(spark, out).current().count() == latest_trade_versions(spark, inputs).count() > 0
+
+
 def test_shuffle_partitions_grow_with_the_input(spark, data_dir):
     from tradeledger.session import shuffle_partitions_for
     small = shuffle_partitions_for(spark, str(data_dir / "sf0.001"), minimum=1)
