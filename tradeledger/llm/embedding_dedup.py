@@ -2,9 +2,10 @@
 
 1. Equal vectors form a class; only one vector of each class is searched.
 2. Centroids fitted to a bounded sample cut the vectors into *shards* that
-   overlap: each vector joins its nearest shards. A shard with too many members
-   is dealt into blocks, and each pair of blocks is a task of its own, so that
-   no task holds an unbounded group.
+   overlap: each vector joins its nearest shards, as many as bring the share
+   ``TOGETHER`` of the links of sampled vectors into a common shard. A shard with
+   too many members is dealt into blocks, and each pair of blocks is a task of its
+   own, so that no task holds an unbounded group.
 3. Building: in each task every vector gets a short list of neighbours by robust
    pruning, which drops a candidate that is closer to a chosen neighbour than to
    the vector. The lists of all tasks are united by vector.
@@ -35,9 +36,9 @@ from tradeledger.llm.components import connected_components
 SAMPLE = 4096
 SHARD = 300
 MAX_SHARDS = 16_384
-OVERLAP = 3
+OVERLAP, TOGETHER = 3, 0.98
 BLOCK = 1500
-AUDITED = 200
+AUDITED = 1000
 DEGREE = 24
 BEAM = 12
 
@@ -63,12 +64,51 @@ def fit_centroids(sample: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def _assign(centres: np.ndarray):
+def _ranks(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Place of each centroid in the order of nearness to each vector, from 1."""
+    order = np.argsort(-(vectors @ centres.T), axis=1)
+    ranks = np.empty(order.shape, np.int16)
+    np.put_along_axis(ranks, order, np.arange(1, len(centres) + 1, dtype=np.int16)[None], 1)
+    return ranks
+
+
+def fit_overlap(vectors: DataFrame, sample: pa.Table, centres: np.ndarray, threshold: float) -> int:
+    """How many nearest shards a vector has to join, at least ``OVERLAP``.
+
+    Compares the sampled vectors with all others. Takes ``node`` and ``embedding``.
+    """
+    nodes, queries = sample["node"].to_numpy(), _unit(_matrix(sample["embedding"].combine_chunks()))
+    own = _ranks(queries, centres)
+
+    def scan(batches):
+        for batch in batches:
+            others = _unit(_matrix(batch.column("embedding")))
+            near = (queries @ others.T >= threshold) & (nodes[:, None] != batch.column("node").to_numpy())
+            rows = np.flatnonzero(near.any(0))
+            theirs = _ranks(others[rows], centres)
+            query, other = np.nonzero(near[:, rows])
+            for i in range(0, len(query), 5000):
+                needed = np.maximum(own[query[i:i + 5000]], theirs[other[i:i + 5000]]).min(1)
+                overlap, n = np.unique(needed, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(overlap, pa.int64()), pa.array(n, pa.int64())],
+                                                 names=["overlap", "n"])
+
+    needed = (vectors.select("node", "embedding").mapInArrow(scan, "overlap long, n long")
+              .groupBy("overlap").agg(F.sum("n").alias("n")).orderBy("overlap").collect())
+    together, total = 0, sum(r.n for r in needed)
+    for r in needed:
+        together += r.n
+        if together >= TOGETHER * total:
+            return max(OVERLAP, r.overlap)
+    return OVERLAP
+
+
+def _assign(centres: np.ndarray, overlap: int):
     """The nearest shards of each vector, in order of their number."""
 
     def nearest(column: pa.Array) -> pa.Array:
         near = _unit(_matrix(column)) @ centres.T
-        k = min(OVERLAP, len(centres))
+        k = min(overlap, len(centres))
         return pa.array(np.sort(np.argpartition(-near, k - 1, axis=1)[:, :k], axis=1).tolist(), pa.list_(pa.int32()))
 
     return F.arrow_udf(nearest, "array<int>")
@@ -245,11 +285,12 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     if not n:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                  F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow()
+    sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("node", "embedding").toArrow()
     centres = fit_centroids(_unit(_matrix(sample["embedding"].combine_chunks())),
                             min(MAX_SHARDS, len(sample), max(1, n // SHARD)))
-    placed = saved(classes.select("node", "embedding", "copies").withColumn("shards", _assign(centres)("embedding")),
-                   "shards")
+    overlap = fit_overlap(classes, sample.slice(0, AUDITED), centres, threshold)
+    placed = saved(classes.select("node", "embedding", "copies")
+                   .withColumn("shards", _assign(centres, overlap)("embedding")), "shards")
     sizes = placed.select(F.explode("shards").alias("shard")).groupBy("shard").count().collect()
     blocks = {r.shard: -(-r["count"] // BLOCK) for r in sizes}
     tasks = placed.withColumn("tasks", _tasks(blocks)("node", "shards")).drop("shards")
@@ -278,13 +319,13 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
 def audit_recall(embeddings: DataFrame, result: DataFrame, threshold: float = 0.9) -> float:
     """Share of the links of ``AUDITED`` sampled vectors that ``result`` has.
 
-    The sampled vectors are compared with all others in double precision. Returns 1
-    if they have no link.
+    They are drawn from all usable vectors, whether or not ``result`` has links of
+    them, and compared with all others in double precision. Returns 1 if they have
+    no link.
     """
     good = embeddings.select("vec_id", "embedding").filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    linked = result.filter("n_links > 0").select("vec_id", "n_links")
-    picks = (good.join(linked, "vec_id", "left").orderBy(F.col("n_links").isNull(), F.xxhash64("vec_id"))
-             .limit(AUDITED).toArrow())
+    drawn = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED)
+    picks = drawn.join(result.select("vec_id", "n_links"), "vec_id", "left").toArrow()
     if not len(picks):
         return 1.0
     queries = _unit(_matrix(picks["embedding"].combine_chunks()))
