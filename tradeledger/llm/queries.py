@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.llm import (
+    dataset_manifest,
     embedding_dedup,
     language_id,
     language_model,
@@ -91,3 +92,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.digest(packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, DOCUMENT_END))
+
+
+def dataset_manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof of membership in the dataset, and whether it holds."""
+    return dataset_manifest.check_documents(read_table(spark, folder, "documents"))
