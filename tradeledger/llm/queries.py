@@ -21,9 +21,10 @@ from tradeledger.llm import (
     packing,
     secret_scan,
     source_mixing,
+    spelling_variants,
     substring_dedup,
 )
-from tradeledger.llm.common import fold_of, read_table
+from tradeledger.llm.common import fold_of, read_table, saved
 
 TOKENIZER = "word_bpe_49k.json"
 DOCUMENT_END = 2
@@ -97,3 +98,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's proof of membership in the dataset, and whether it holds."""
     return dataset_manifest.check_documents(read_table(spark, folder, "documents"))
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its near words and its usual spelling."""
+    words = spelling_variants.count_words(read_table(spark, folder, "documents"))
+    return spelling_variants.group_variants(saved(words, "vocabulary"))
