@@ -19,6 +19,7 @@ from tradeledger.llm import (
     line_quality,
     near_dedup,
     packing,
+    personal_data,
     secret_scan,
     source_mixing,
     spelling_variants,
@@ -104,3 +105,10 @@ def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
     """Every frequent word with its near words and its usual spelling."""
     words = spelling_variants.count_words(read_table(spark, folder, "documents"))
     return spelling_variants.group_variants(saved(words, "vocabulary"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    tagger = personal_data.train_tagger(personal_data.labelled_spans(documents))
+    return personal_data.digest(personal_data.find_personal_data(documents, tagger))
