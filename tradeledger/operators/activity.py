@@ -88,3 +88,25 @@ def account_monthly_cash_flows(legs: DataFrame) -> DataFrame:
                  F.sum("cashOut").cast(MONEY_SUM_TYPE).alias("sales"),
                  F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("purchases"),
                  F.sum(net).cast(MONEY_SUM_TYPE).alias("net_cash")))
+
+
+def new_entrant_cohorts(legs: DataFrame, opening_holdings: DataFrame) -> DataFrame:
+    """Accounts grouped by the month they came in, and their trading since.
+
+    New are accounts with trades but without any opening holding. Per entry month and
+    later month with trades: how many of the group came in, how many traded, and for
+    how much in total. Legs are added up per account and month first, so that no
+    account has more rows than there are months.
+    """
+    holders = opening_holdings.select("accountId").distinct()
+    active = (legs.filter("accountId is not null")
+              .groupBy("accountId", month_of(F.col("date")).alias("month"))
+              .agg(F.sum(F.abs("settlementValue")).cast(MONEY_SUM_TYPE).alias("gross"))
+              .join(holders, "accountId", "left_anti")
+              .withColumn("entryMonth", F.min("month").over(Window.partitionBy("accountId"))))
+    months = (active.groupBy("entryMonth", "month")
+              .agg(F.count("*").alias("nActive"),
+                   F.coalesce(F.sum("gross"), money_zero()).cast(MONEY_SUM_TYPE).alias("grossValue")))
+    entrants = F.max(F.when(F.col("month") == F.col("entryMonth"), F.col("nActive")))
+    return months.select("entryMonth", "month", entrants.over(Window.partitionBy("entryMonth")).alias("nEntrants"),
+                         "nActive", "grossValue")

@@ -119,6 +119,23 @@ def daily_positions(adjusted_holdings: DataFrame, adjusted_legs: DataFrame,
     return running_positions(net, with_month_end=with_month_end)
 
 
+def repaired_positions(positions: DataFrame) -> DataFrame:
+    """Running positions in which no balance is below zero.
+
+    Shares that an account sold without ever having them must have come in outside
+    of trading, by a converted rights offer or a transfer. ``receivedShares`` is the
+    deepest shortfall of the pair up to the row's date, and is added to its balance.
+    Both are rounded to 3 places; other columns stay. The window is the one that the
+    running positions were made with, so it needs no new shuffle.
+    """
+    upto = _history("accountId").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lowest = F.min("heldShares").over(upto)
+    received = F.when(lowest < 0, -lowest).otherwise(0.0)
+    return (positions.withColumn("receivedShares", received)
+            .withColumn("heldShares", F.round(F.col("heldShares") + F.col("receivedShares"), 3))
+            .withColumn("receivedShares", F.round("receivedShares", 3)))
+
+
 def invalid_holdings(positions: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Account and symbol pairs whose balance ever falls below ``-tolerance``.
 
@@ -199,16 +216,21 @@ def monthly_position_valuation(portfolios: DataFrame) -> DataFrame:
                  F.sum(F.col("value").cast("decimal(28,4)")).cast("double").alias("portfolio_value")))
 
 
-def _carry_by_month(rows: DataFrame, keys: list[str], last: Column) -> DataFrame:
+def month_number(month: Column) -> Column:
+    """``yyyyMM`` as a count of months, so that neighbours differ by one."""
+    return (F.floor(month / 100) * 12 + month % 100 - 1).cast("int")
+
+
+def carry_by_month(rows: DataFrame, keys: list[str], last: Column, carried: Column | None = None) -> DataFrame:
     """Repeat each month's row until the month before the key's next one.
 
     ``rows`` has one row per key and ``month`` (``yyyyMM``). ``last`` is the
-    number of the last month to fill.
+    number of the last month to fill. Rows that fail ``carried`` are not repeated.
     """
-    number = (F.floor(F.col("month") / 100) * 12 + F.col("month") % 100 - 1).cast("int")
-    numbered = rows.withColumn("_number", number)
+    numbered = rows.withColumn("_number", month_number(F.col("month")))
     following = F.lead("_number").over(Window.partitionBy(*keys).orderBy("_number"))
-    spans = numbered.withColumn("_until", F.coalesce(following - 1, F.greatest("_number", last)))
+    until = F.coalesce(following - 1, F.greatest("_number", last))
+    spans = numbered.withColumn("_until", until if carried is None else F.when(carried, until).otherwise(F.col("_number")))
     filled = spans.withColumn("_number", F.explode(F.sequence("_number", "_until"))).drop("_until")
     return (filled.withColumn("month", (F.floor(F.col("_number") / 12) * 100 + F.col("_number") % 12 + 1).cast("int"))
             .drop("_number"))
@@ -223,22 +245,29 @@ def month_end_portfolios(monthly: DataFrame, prices: DataFrame) -> DataFrame:
     the last one known by the end of the month.
     """
     months = monthly.select("month").distinct()
-    top = months.agg(F.max("month")).scalar()
-    last = (F.floor(top / 100) * 12 + top % 100 - 1).cast("int")
-    held = (_carry_by_month(monthly.select("month", "symbol", "accountId", "date", "heldShares"),
-                            ["symbol", "accountId"], last)
+    last = month_number(months.agg(F.max("month")).scalar())
+    held = (carry_by_month(monthly.select("month", "symbol", "accountId", "date", "heldShares"),
+                           ["symbol", "accountId"], last)
             .join(months, "month").withColumn("heldShares", F.round("heldShares", 3))
             .filter(F.col("heldShares") != 0))
-    closes = (prices.filter(F.col("close_price_adjusted").isNotNull())
-              .groupBy("symbol", F.floor(F.col("date") / 100).cast("int").alias("month"))
-              .agg(F.max(F.struct("date", "close_price_adjusted")).alias("close")))
-    known = _carry_by_month(closes, ["symbol"], last)
-    return (held.join(known, ["month", "symbol"], "left")
+    return (held.join(month_end_prices(prices, last), ["month", "symbol"], "left")
             .select("month", "symbol", "accountId", "date", "heldShares", F.col("close.date").alias("price_date"),
                     F.col("close.close_price_adjusted").alias("close_price_adjusted"),
                     (F.col("heldShares") * F.col("close.close_price_adjusted")).alias("value")))
 
 
+def month_end_prices(prices: DataFrame, last: Column) -> DataFrame:
+    """Each symbol's last known adjusted close at every month end, as ``close``.
+
+    Months run up to the one numbered ``last``; of several values on a day the
+    largest counts.
+    """
+    closes = (prices.filter(F.col("close_price_adjusted").isNotNull())
+              .groupBy("symbol", F.floor(F.col("date") / 100).cast("int").alias("month"))
+              .agg(F.max(F.struct("date", "close_price_adjusted")).alias("close")))
+    return carry_by_month(closes, ["symbol"], last)
+
+
 def carried_daily_balances(positions: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """Each pair's position on every calendar day from its first active day
     to the last calendar day, carried forward between active days.

@@ -123,3 +123,7 @@ class Ledger:
     @cached_property
     def monthly_positions(self) -> DataFrame:
         return pos.monthly_positions(self.positions_with_month_end)
+
+    @cached_property
+    def repaired_positions_with_month_end(self) -> DataFrame:
+        return pos.repaired_positions(self.positions_with_month_end)

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.functions import symbols as sx
+from tradeledger.functions.numbers import month_of
 from tradeledger.operators import activity as act
 from tradeledger.operators import diagnostics as diag
 from tradeledger.operators import holdings as hold
 from tradeledger.operators import ownership as own
+from tradeledger.operators import performance as perf
 from tradeledger.operators import positions as pos
 from tradeledger.operators import prices as px
 from tradeledger.operators import quality as qa
@@ -33,6 +35,9 @@ from tradeledger.plans.ledger import FIRST_TRADING_DATE, Ledger
 from tradeledger.plans.rebuild import rebuild_portfolios as run_rebuild
 from tradeledger.plans.rebuild import write_monthly_facts
 from tradeledger.session import new_work_dir
+from tradeledger.sources.sinks import stored
+
+REPAIRED_COLUMNS = ["date", "symbol", "accountId", "receivedShares", "heldShares", "netCashOut", "netCashIn"]
 
 # ---------------------------------------------------------------- core batch
 
@@ -158,6 +163,56 @@ def month_end_portfolios(spark: SparkSession, root: str) -> DataFrame:
     return pos.month_end_portfolios(ledger.monthly_positions, ledger.prices)
 
 
+def repaired_daily_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily positions with the shares added that must have come in outside of trading.
+
+    Stored by month in a fresh folder under the session's checkpoint folder.
+    """
+    repaired = Ledger(spark, root).repaired_positions_with_month_end
+    table = stored(repaired.select(*REPAIRED_COLUMNS, month_of(F.col("date")).alias("month")), "repaired-positions", ["month"])
+    return table.select(*REPAIRED_COLUMNS)
+
+
+def account_monthly_profit(spark: SparkSession, root: str) -> DataFrame:
+    """What each account gained or lost each month, from price changes and trading together."""
+    ledger = Ledger(spark, root)
+    monthly = ledger.repaired_positions_with_month_end.filter("monthEnd").select(
+        month_of(F.col("date")).alias("month"), *REPAIRED_COLUMNS)
+    return perf.account_monthly_profit(stored(monthly, "month-end-positions"), ledger.prices, FIRST_TRADING_DATE // 100)
+
+
+def wealth_decile_profits(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly profit of accounts sorted into ten groups by portfolio value."""
+    return perf.wealth_decile_profits(account_monthly_profit(spark, root))
+
+
+def disposition_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, whether it sells winners sooner than losers."""
+    ledger = Ledger(spark, root)
+    dealings = perf.daily_dealings(ledger.adjusted_holdings, ledger.adjusted_legs)
+    return perf.disposition_effect(stored(dealings, "daily-dealings"), ledger.prices)
+
+
+def shared_shareholders(spark: SparkSession, root: str) -> DataFrame:
+    """Per month end and pair of symbols, how many accounts hold both."""
+    return own.shared_shareholders(stored(month_end_portfolios(spark, root), "month-end-portfolios"))
+
+
+def new_entrant_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many new investors enter each month, how many stay active and how much they trade."""
+    ledger = Ledger(spark, root)
+    return act.new_entrant_cohorts(ledger.legs, ledger.holdings_in_universe)
+
+
+def carried_daily_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each account and symbol's balance on every trading day from its first movement on."""
+    ledger = Ledger(spark, root)
+    positions = stored(ledger.daily_positions, "daily-positions")
+    latest = positions.agg(F.max("date")).scalar()
+    days = ledger.prices.select("date").filter(F.col("date") <= latest)
+    return pos.carried_daily_balances(positions, days).select("date", "symbol", "accountId", "heldShares")
+
+
 def account_monthly_cash_flows(spark: SparkSession, root: str) -> DataFrame:
     """Sales, purchases and net cash per account and month."""
     return act.account_monthly_cash_flows(Ledger(spark, root).legs)

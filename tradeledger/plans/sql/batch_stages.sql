@@ -180,4 +180,34 @@ daily_positions AS (
 ),
 invalid_holdings AS (
     SELECT DISTINCT accountId, symbol, 1 AS invalidHolding FROM daily_positions WHERE heldShares < 0
+),
+month_last AS (
+    SELECT CAST(date // 100 AS INTEGER) AS active, date, symbol, accountId, heldShares,
+           lead(date // 100) OVER (PARTITION BY symbol, accountId ORDER BY date) AS next_month
+    FROM daily_positions
+),
+months AS (SELECT DISTINCT CAST(date // 100 AS INTEGER) AS month FROM daily_positions),
+closes AS (
+    SELECT symbol, date, max(close_price_adjusted) AS close FROM clean_prices
+    WHERE close_price_adjusted IS NOT NULL GROUP BY symbol, date
+),
+month_close AS (
+    SELECT m.month, c.symbol, max(c.date) AS price_date, arg_max(c.close, c.date) AS close
+    FROM months m JOIN closes c ON c.date // 100 <= m.month GROUP BY m.month, c.symbol
+),
+month_end_portfolios AS (
+    SELECT m.month, p.symbol, p.accountId, p.date, round(p.heldShares, 3) AS heldShares,
+           c.price_date, c.close AS close_price_adjusted, round(p.heldShares, 3) * c.close AS value
+    FROM month_last p JOIN months m ON m.month >= p.active AND (p.next_month IS NULL OR m.month < p.next_month)
+    LEFT JOIN month_close c ON c.month = m.month AND c.symbol = p.symbol
+    WHERE round(p.heldShares, 3) <> 0
+),
+repaired_daily_positions AS (
+    SELECT date, symbol, accountId, round(received, 3) AS receivedShares,
+           round(heldShares + received, 3) AS heldShares, netCashOut, netCashIn
+    FROM (
+        SELECT *, greatest(-coalesce(min(heldShares) OVER (
+                   PARTITION BY accountId, symbol ORDER BY date), 0), 0) AS received
+        FROM daily_positions
+    ) r
 )

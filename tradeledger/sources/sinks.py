@@ -6,6 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tradeledger.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Later steps then read finished files instead of repeating the work before them.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Replace the table at ``path`` as a whole.
