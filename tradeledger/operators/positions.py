@@ -203,6 +203,34 @@ def daily_trade_flows(legs: DataFrame) -> DataFrame:
                  F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("cashIn")))
 
 
+def month_balances(movements: DataFrame) -> DataFrame:
+    """What moved within each month per account and symbol.
+
+    ``moved`` is the month's net shares and ``lowest`` the lowest point of their running
+    sum, counted from the month's start. Months add up to positions without their days
+    (``current_positions``), so a late row changes its own month's row alone.
+    """
+    days = net_daily_movements(movements).withColumn("month", month_of(F.col("date")))
+    upto = Window.partitionBy("accountId", "symbol", "month").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("running", F.sum("nHeldShares").over(upto))
+            .groupBy("accountId", "symbol", "month")
+            .agg(F.max("date").alias("date"), F.sum("nHeldShares").alias("moved"), F.min("running").alias("lowest"),
+                 F.sum("cashOut").cast(MONEY_SUM_TYPE).alias("cashOut"),
+                 F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("cashIn")))
+
+
+def current_positions(months: DataFrame) -> DataFrame:
+    """Each pair's latest position and the lowest balance it ever had, from its months."""
+    earlier = F.sum("moved").over(Window.partitionBy("accountId", "symbol").orderBy("month")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    return (months.withColumn("lowest", F.coalesce(earlier, F.lit(0.0)) + F.col("lowest"))
+            .groupBy("accountId", "symbol")
+            .agg(F.max("date").alias("date"), F.sum("moved").alias("heldShares"), F.min("lowest").alias("lowestShares"),
+                 F.sum("cashOut").cast(MONEY_SUM_TYPE).alias("netCashOut"),
+                 F.sum("cashIn").cast(MONEY_SUM_TYPE).alias("netCashIn"))
+            .select("symbol", "accountId", "date", "heldShares", "lowestShares", "netCashOut", "netCashIn"))
+
+
 def monthly_position_valuation(portfolios: DataFrame) -> DataFrame:
     """Value of everything an account owns at each month end.
 

@@ -8,12 +8,13 @@ in arrival order and hands each micro-batch to ``TradeBatchWriter.write``:
    touches are read back, since equal rows share a date);
 2. the new cleaned rows, their legs, their turnover per date and symbol, and
    their adjusted net movements are written under ``batch=<id>``;
-3. optionally, the balance status of every account and symbol the batch
-   touched is recomputed over its whole history and written under
-   ``batch=<id>``, so negative balances are flagged as each batch lands.
-   This step reads the stored history of the touched pairs, so its cost
-   grows with history; without it ``invalid_holdings()`` is derived from the
-   current positions when read, and a batch costs in proportion to its rows.
+3. the balances within each month that the batch touched are computed anew for
+   the pairs of account and symbol it touched. Movements are stored by month, so
+   this reads the months of the batch's own and late rows, never the whole history.
+
+Months add up to the current positions and their lowest balances. From time to
+time all months are written as a snapshot, so that a read takes the last snapshot
+and the few batches since.
 
 Every output of batch ``N`` is written by overwriting its own ``batch=N``
 folder and reads only batches before ``N``. If the stream stops mid-batch,
@@ -21,7 +22,7 @@ Spark replays batch ``N`` from its checkpoint with the same files and the
 folders are rewritten with the same rows: each file counts exactly once.
 
 The current tables are views over those folders (``legs``, ``turnover``,
-``positions``, ``invalid_holdings``): appends plus a merge on read. A late row
+``positions``, ``current_positions``, ``invalid_holdings``): appends plus a merge on read. A late row
 is simply part of a later batch; it lands on its own trade date, so the views
 change that date's turnover and that date's and every later balance.
 """
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tradeledger.functions.numbers import MONEY_SUM_TYPE
+from tradeledger.functions.numbers import MONEY_SUM_TYPE, month_of
 from tradeledger.operators import activity as act
 from tradeledger.operators import positions as pos
 from tradeledger.operators import trades as tr
@@ -44,6 +45,9 @@ from tradeledger.sources.tables import conform_trades
 
 NET_COLUMNS = ["date", "symbol", "accountId", "nHeldShares", "cashOut", "cashIn"]
 
+BALANCE_SCHEMA = ("accountId bigint, symbol string, month int, date int, moved double, lowest double, "
+                  "cashOut decimal(38,7), cashIn decimal(38,7)")
+
 # Stored layouts, each with the ``batch`` partition column. Reads name the
 # schema, so a batch that added no rows (an empty folder) reads as empty.
 STORED_SCHEMAS = {
@@ -55,8 +59,9 @@ STORED_SCHEMAS = {
             "cashOut decimal(36,7), cashIn decimal(36,7)",
     "turnover": "date int, symbol string, n_trades bigint, shares bigint, value decimal(38,7)",
     "net_movements": "date int, symbol string, accountId bigint, nHeldShares double, "
-                     "cashOut decimal(38,7), cashIn decimal(38,7)",
-    "balance_status": "accountId bigint, symbol string, negative int",
+                     "cashOut decimal(38,7), cashIn decimal(38,7), month int",
+    "month_balances": BALANCE_SCHEMA,
+    "balance_snapshots": BALANCE_SCHEMA,
 }
 
 
@@ -65,19 +70,19 @@ class TradeBatchWriter:
 
     ``universe``, ``ratios`` (adjustment ratios) and ``opening`` (adjusted
     opening holdings) are static inputs joined to each batch.
-    ``track_balance_status`` flags negative balances per batch (step 3).
+    Every ``snapshot_every`` batches all balances are written as a snapshot.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, rules: SymbolRules,
                  universe: DataFrame, ratios: DataFrame, opening: DataFrame,
-                 track_balance_status: bool = False):
+                 snapshot_every: int = 20):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.rules = rules
         self.universe = universe
         self.ratios = ratios
         self.opening = opening
-        self.track_balance_status = track_balance_status
+        self.snapshot_every = snapshot_every
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -111,24 +116,40 @@ class TradeBatchWriter:
         legs = self._write(tr.trade_legs(in_universe), "legs", batch_id)
         self._write(act.symbol_daily_turnover(in_universe), "turnover", batch_id)
         moves = pos.leg_movements(pos.adjust_legs(legs, self.ratios))
-        net = self._write(pos.net_daily_movements(moves), "net_movements", batch_id)
-        if self.track_balance_status:
-            self._write(self._status_of_touched(net, batch_id), "balance_status", batch_id)
-
-    def _status_of_touched(self, net: DataFrame, batch_id: int) -> DataFrame:
-        """Whether each account and symbol touched by the batch is ever
-        negative over its whole history up to and including this batch."""
-        touched = net.select(F.col("accountId").alias("_acc"), F.col("symbol").alias("_sym")).distinct()
-        history = self.opening_net()
+        net = pos.net_daily_movements(moves).withColumn("month", month_of(F.col("date")))
+        net = self._write(net, "net_movements", batch_id, partition_by="month")
+        self._write(self._touched_months(net, batch_id), "month_balances", batch_id)
+        if batch_id % self.snapshot_every == 0:
+            self._write(self._balances(upto=batch_id), "balance_snapshots", batch_id)
+
+    def _touched_months(self, net: DataFrame, batch_id: int) -> DataFrame:
+        """Balances within the months touched by a batch, for the pairs it touched."""
+        months = [r.month for r in net.select("month").distinct().collect()]
+        moves = self.opening_net().withColumn("month", month_of(F.col("date"))).unionByName(net)
         earlier = self._stored("net_movements", before=batch_id)
         if earlier is not None:
-            history = history.unionByName(earlier.select(*NET_COLUMNS))
-        history = history.unionByName(net.select(*NET_COLUMNS))
-        keys = [F.col("accountId").eqNullSafe(F.col("_acc")), F.col("symbol") == F.col("_sym")]
-        mine = history.join(touched, on=keys, how="left_semi")
-        positions = pos.running_positions(pos.net_daily_movements(mine))
-        return (positions.groupBy("accountId", "symbol")
-                .agg(F.max((F.col("heldShares") < 0).cast("int")).alias("negative")))
+            moves = moves.unionByName(earlier.drop("batch"))
+        touched = net.select(*[F.col(c).alias(f"_{c}") for c in ("accountId", "symbol", "month")]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("accountId", "symbol", "month")]
+        return pos.month_balances(moves.filter(F.col("month").isin(months)).join(touched, same, "left_semi"))
+
+    def _balances(self, upto: int | None = None) -> DataFrame:
+        """Every pair's latest balances by month: the last snapshot and the batches after it."""
+        before = None if upto is None else upto + 1
+        snapshots = self._stored("balance_snapshots", before=upto)
+        last = None if snapshots is None else snapshots.agg(F.max("batch")).first()[0]
+        if last is None:
+            last = -1
+            known = pos.month_balances(pos.opening_movements(self.opening)).withColumn("batch", F.lit(-1))
+        else:
+            known = snapshots.filter(F.col("batch") == last)
+        later = self._stored("month_balances", before=before)
+        if later is not None:
+            known = known.unionByName(later.filter(F.col("batch") > last))
+        values = [c for c in known.columns if c not in ("accountId", "symbol", "month", "batch")]
+        return (known.groupBy("accountId", "symbol", "month")
+                .agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+                .select("accountId", "symbol", "month", "latest.*"))
 
     def opening_net(self) -> DataFrame:
         """Opening holdings as net movements with zero cash."""
@@ -159,25 +180,17 @@ class TradeBatchWriter:
             moves = moves.unionByName(stored.select(*NET_COLUMNS))
         return pos.running_positions(pos.net_daily_movements(moves))
 
-    def invalid_holdings(self) -> DataFrame:
-        """Pairs whose balance ever goes below zero, as of the last batch.
+    def current_positions(self) -> DataFrame:
+        """What every account holds as of the last batch, and its lowest balance so far.
 
-        With per-batch status tracking, each pair's flag comes from the latest
-        batch that touched it (or the opening snapshot if none did);
-        otherwise it is derived from the current positions.
+        Share columns are rounded to 3 places.
         """
-        if not self.track_balance_status:
-            return pos.invalid_holdings(self.positions())
-        opening = (pos.running_positions(self.opening_net())
-                   .groupBy("accountId", "symbol")
-                   .agg(F.max((F.col("heldShares") < 0).cast("int")).alias("negative"))
-                   .withColumn("batch", F.lit(-1)))
-        statuses = opening
-        stored = self._stored("balance_status")
-        if stored is not None:
-            statuses = statuses.unionByName(stored.select("accountId", "symbol", "negative", "batch"))
-        latest = statuses.groupBy("accountId", "symbol").agg(F.max_by("negative", "batch").alias("negative"))
-        return (latest.filter(F.col("negative") == 1)
+        return pos.current_positions(self._balances()).withColumns(
+            {c: F.round(c, 3) for c in ("heldShares", "lowestShares")})
+
+    def invalid_holdings(self) -> DataFrame:
+        """Pairs whose balance ever goes below zero, to 3 places, as of the last batch."""
+        return (self.current_positions().filter("lowestShares < 0")
                 .select("accountId", "symbol", F.lit(1).alias("invalidHolding")))
 
 
