@@ -82,3 +82,65 @@ def test_mass_holdings_are_written_in_order(spark, tmp_path):
     write_table(own.order_mass_holdings(mass.repartition(5)), str(tmp_path / "mass"))
     written = [r.symbol for f in sorted((tmp_path / "mass").glob("part-*")) for r in spark.read.parquet(str(f)).collect()]
     assert written == ["c", "e", "a", "b", "d"]
+
+
+def test_merged_layouts_match_columns_by_name(spark):
+    from tradeledger.sources.tables import TRADE_COLUMNS, merge_trade_files
+    new = {"ticket": 1, "date": 2, "time": 90000, "symbol": "AAA", "buyerAccount": 3, "sellerAccount": 4, "buyerBroker": 5,
+           "sellerBroker": 6, "buyerBrokerGroup": 7, "sellerBrokerGroup": 8, "shares": 2**40, "price": 10,
+           "settlementValue": None, "file_name": "b"}
+    old = {**dict(reversed(new.items())), "shares": 9, "settlementValue": 90, "file_name": "a", "board": "N"}
+    frames = [spark.createDataFrame([tuple(row.values())] * 2, ", ".join(
+        f"{c} {'string' if c in ('symbol', 'file_name', 'board') else kind}" for c in row))
+        for row, kind in ((new, "bigint"), (old, "int"))]
+    merged = merge_trade_files(frames)
+    assert merged.columns == TRADE_COLUMNS and dict(merged.dtypes)["shares"] == "bigint"
+    assert sorted(tuple(r) for r in merged.select("file_name", "shares", "settlementValue", "buyerAccount", "sellerBroker")
+                  .collect()) == [("a", 9, 90, 3, 6)] * 2 + [("b", 2**40, None, 3, 6)] * 2
+
+
+def test_symbol_coverage_of_every_combination(spark):
+    traded, held, priced = (spark.createDataFrame([(s or None,) for s in names], "symbol string")
+                            for names in (["t", "th", "tp", "thp", "t", ""], ["h", "th", "hp", "thp"], ["p", "tp", "hp", "thp", ""]))
+    found = {r.symbol: (r.trade, r.portfolio, r.price) for r in qa.symbol_coverage(traded, held, priced).collect()}
+    assert found == {s: tuple(1 if c in s else None for c in "thp") for s in ("t", "h", "p", "th", "tp", "hp", "thp")}
+
+
+def test_zero_rates_and_integrity_counts(spark):
+    rows = [(0, "0"), (0, "5"), (None, "0"), (3, None), (3, "1"), (3, "1"), (3, "1")]
+    trades = spark.createDataFrame([(n, v and Decimal(v)) for n, v in rows],
+                                   "nTradeShares bigint, tradeSettlementValue decimal(36,7)")
+    assert tuple(qa.zero_value_rates(trades).first()) == (0.28571, 0.28571)
+    holdings = spark.createDataFrame([(-1,), (0,), (None,), (-5,)], "nHeldShares bigint")
+    legs = spark.createDataFrame([(0, 1, 2), (0, -1, -1), (None, -1, -1), (4, -1, 0)],
+                                 "nTradeShares bigint, cashOut int, cashIn int")
+    assert {r.check: r.n for r in qa.integrity_counts(holdings, trades, legs).collect()} == {
+        "negative_holdings": 2, "zero_share_legs": 2, "zero_value_trades": 2, "positive_cash_in": 1, "negative_cash_out": 3}
+
+
+@pytest.fixture(scope="module")
+def market_with_odd_trades(spark, data_dir, tmp_path_factory):
+    """A made-up market in which an account trades with itself and one symbol has two spellings."""
+    root = tmp_path_factory.mktemp("odd_trades")
+    for name in ("trade_ticks_v1", "holding_snapshot", "symbol_rules", "symbol_aliases"):
+        spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet")).limit(0).write.parquet(f"{root}/{name}.parquet")
+    parties = [(7, 7, "کA"), (7, 7, "کA"), (None, None, "کA"), (1, 2, "كA"), (3, 3, "BBB"), (4, 4, None)]
+    spark.createDataFrame([(13980106 + 100 * (i > 2), i, s, b, a, 1, 1, 1, 1, 10 + i, 5, 50, "trades_13980106.parquet")
+                           for i, (b, a, s) in enumerate(parties)], TRADE_SCHEMA).write.parquet(f"{root}/trade_ticks.parquet")
+    spark.createDataFrame([("کA",)], "Ticker string").write.parquet(f"{root}/symbol_master.parquet")
+    spark.createDataFrame([(d, "کA", 5.0, 5.0, 1, 1) for d in (13980106, 13980206)],
+                          "jalaliDate int, name string, close_price double, close_price_adjusted double, shrout bigint, "
+                          "MarketCap bigint").write.parquet(f"{root}/daily_prices.parquet")
+    return str(root)
+
+
+def test_self_trades_spellings_preview_and_months(spark, market_with_odd_trades):
+    root = market_with_odd_trades
+    assert sorted((r.buyerAccountId, r.nTradeShares) for r in Q.self_trades(spark, root).collect()) == [(7, 10), (7, 11)]
+    assert {tuple(r) for r in Q.symbol_spelling_variants(spark, root).collect()} == {
+        ("کA", "کA", 3, 2), ("کA", "كA", 1, 2), ("BBB", "BBB", 1, 1)}
+    assert [(r.date, r.accountId, r.heldShares) for r in Q.preview_rows(spark, root).collect()] == [
+        (13980106, None, 0), (13980206, 1, 13), (13980206, 2, -13)]
+    assert {tuple(r) for r in Q.monthly_fact_tables(spark, root).collect()} == {
+        ("clean_trades", 139801, 3), ("clean_trades", 139802, 3), ("trade_legs", 139801, 6), ("trade_legs", 139802, 2),
+        ("daily_positions", 139801, 2), ("daily_positions", 139802, 2)}

@@ -4,7 +4,7 @@ import pytest
 
 from tradeledger.__main__ import job_names, main
 from tradeledger.plans.queries import latest_trade_versions
-from tradeledger.plans.versions import TradeVersionTable
+from tradeledger.plans.versions import current_versions
 from tradeledger.session import RECOMMENDED_CONF
 
 
@@ -34,7 +34,7 @@ def test_job_command_writes_the_table(spark, data_dir, tmp_path, settings):
 def test_versions_command_upserts_by_ticket(spark, data_dir, tmp_path, settings):
     inputs, out = str(data_dir / "sf0.001"), str(tmp_path / "versions")
     assert main(["versions", inputs, out]) == 0
-    assert TradeVersionTable(spark, out).current().count() == latest_trade_versions(spark, inputs).count() > 0
+    assert current_versions(spark, out).count() == latest_trade_versions(spark, inputs).count() > 0
 
 
 def test_shuffle_partitions_grow_with_the_input(spark, data_dir):

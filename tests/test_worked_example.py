@@ -159,20 +159,6 @@ def test_options(spark, market):
             .collect()} == {"AAA", "BBB", "CCC", "ETF1"}
 
 
-def test_version_table_merges_files_once(spark, market, tmp_path):
-    from tradeledger.plans.versions import TradeVersionTable
-    from tradeledger.operators.versions import merge_trade_versions
-    merged = Ledger(spark, market).merged_trades
-    table = TradeVersionTable(spark, str(tmp_path / "versions"))
-    early = merged.filter(F.col("date") < 13980107)
-    table.merge(early)
-    table.merge(early)
-    table.merge(merged)
-    got = sorted(map(tuple, table.current().collect()))
-    assert got == sorted(map(tuple, merge_trade_versions(merged).collect()))
-    assert table.current_version() == 1
-
-
 def test_sorted_ledger_export(spark, market, tmp_path):
     import glob
     from tradeledger.sources.sinks import write_sorted

@@ -84,32 +84,17 @@ def test_audit_tables_are_written_whole(spark, data_dir, tmp_path):
         assert counts[name] == getattr(Q, name)(spark, root).count(), name
 
 
-def test_version_table_is_empty_before_any_merge(spark, tmp_path):
+def test_stored_trade_files_count_once_however_often_they_are_loaded(spark, data_dir, tmp_path):
     from tradeledger.operators.versions import VERSION_COLUMNS
-    from tradeledger.plans.versions import TradeVersionTable
-    empty = TradeVersionTable(spark, str(tmp_path / "none")).current()
-    assert empty.columns == VERSION_COLUMNS and empty.count() == 0
-
-
-def test_version_table_writes_only_new_rows_and_survives_a_stop(spark, data_dir, tmp_path):
-    from tradeledger.plans.versions import TradeVersionTable
+    from tradeledger.plans.versions import current_versions, store_trade_files
+    path = str(tmp_path / "trades")
+    assert current_versions(spark, path).columns == VERSION_COLUMNS and current_versions(spark, path).count() == 0
     merged = Ledger(spark, str(data_dir / "odd")).merged_trades
     last = merged.agg(F.max("file_name")).first()[0]
-    is_last = F.coalesce(F.col("file_name") == last, F.lit(False))
-    table = TradeVersionTable(spark, str(tmp_path / "t"), compact_after=3)
-    table.merge(merged.filter(~is_last))
-    table.merge(merged)
-    (second,) = (tmp_path / "t").glob("rows=1-*")
-    assert spark.read.parquet(str(second)).count() == merged.filter(is_last & F.col("ticket").isNotNull()).select(
-        "ticket").distinct().count()
-    expected = bag(merge_trade_versions(merged))
-    assert compare_bags(bag(table.current()), expected) == []
-    # A stop while the file names were written: the merge is redone and counts once.
-    (mark,) = (tmp_path / "t").glob("files=1-*/_SUCCESS")
-    mark.unlink()
-    assert table.current_version() == 0
-    assert compare_bags(bag(table.merge(merged)), expected) == []
-    assert not list((tmp_path / "t").glob("whole=*"))
-    extra = merged.filter(is_last).withColumn("file_name", F.lit("trades_99990101.parquet"))
-    assert compare_bags(bag(table.merge(extra)), bag(merge_trade_versions(merged.unionByName(extra)))) == []
-    assert len(list((tmp_path / "t").glob("whole=2-*"))) == 1
+    store_trade_files(merged.filter(F.col("file_name") < last), path)
+    store_trade_files(merged, path)
+    store_trade_files(merged.filter(F.col("file_name") == last), path)
+    assert compare_bags(bag(current_versions(spark, path)), bag(merge_trade_versions(merged))) == []
+    extra = merged.filter(F.col("file_name") == last).withColumn("file_name", F.lit("trades_99990101.parquet"))
+    store_trade_files(extra, path)
+    assert compare_bags(bag(current_versions(spark, path)), bag(merge_trade_versions(merged.unionByName(extra)))) == []

@@ -62,8 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         TradeFileLoader(spark, args.output, ledger.rules).load(ledger.merged_trades).show(truncate=False)
     elif args.command == "versions":
         from tradeledger.plans.ledger import Ledger
-        from tradeledger.plans.versions import TradeVersionTable
-        TradeVersionTable(spark, args.output).merge(Ledger(spark, args.inputs).merged_trades)
+        from tradeledger.plans.versions import store_trade_files
+        store_trade_files(Ledger(spark, args.inputs).merged_trades, args.output)
     else:
         if args.name not in job_names():
             parser.error(f"unknown job {args.name}; see `python -m tradeledger jobs`")

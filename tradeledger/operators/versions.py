@@ -30,15 +30,6 @@ def merge_trade_versions(incoming: DataFrame, current: DataFrame | None = None)
     parts = _candidates(incoming, F.lit(1).cast("bigint"))
     if current is not None:
         parts = parts.unionByName(_candidates(current, F.col("n_versions")))
-    return _latest(parts)
-
-
-def combine_versions(parts: DataFrame) -> DataFrame:
-    """One version table from the rows of several, whose counts add up."""
-    return _latest(_candidates(parts, F.col("n_versions")))
-
-
-def _latest(parts: DataFrame) -> DataFrame:
     merged = parts.groupBy("ticket").agg(F.max("v").alias("v"), F.sum("n").alias("n_versions"))
     return merged.select("ticket", *[F.col(f"v.{c}").alias(c) for c in TRADE_COLUMNS if c != "ticket"],
                          "n_versions")

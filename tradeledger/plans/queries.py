@@ -186,6 +186,29 @@ def wealth_decile_profits(spark: SparkSession, root: str) -> DataFrame:
     return perf.wealth_decile_profits(account_monthly_profit(spark, root))
 
 
+def wealth_decile_trade_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Who sells to whom: money traded each month between small and large portfolios."""
+    deciles = perf.wealth_deciles(account_monthly_profit(spark, root)).select("month", "accountId", "decile")
+    return perf.wealth_decile_trade_flows(Ledger(spark, root).trades_in_universe, stored(deciles, "wealth-deciles"))
+
+
+def account_market_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each account gained more than the market would have on the same money."""
+    ledger = Ledger(spark, root)
+    profits = stored(account_monthly_profit(spark, root), "monthly-profits")
+    rates = perf.market_rates(ledger.universe, ledger.prices, profits.select("month"))
+    return perf.account_market_comparison(profits, rates)
+
+
+def handout_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many recipients of equal handouts still hold their shares at each month end."""
+    ledger = Ledger(spark, root)
+    positions = stored(ledger.monthly_positions, "monthly-positions")
+    months = positions.select("month").filter(F.col("month") >= FIRST_TRADING_DATE // 100)
+    return own.handout_retention(ledger.holdings_in_universe, ledger.adjusted_holdings,
+                                 pos.month_end_portfolios(positions, ledger.prices), months)
+
+
 def disposition_effect(spark: SparkSession, root: str) -> DataFrame:
     """Per account, whether it sells winners sooner than losers."""
     ledger = Ledger(spark, root)

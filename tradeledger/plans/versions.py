@@ -1,89 +1,28 @@
-"""A trade table that keeps one version per ticket, merged as files arrive.
+"""One row per trade ticket, kept up to date as trade files arrive.
 
-A merge writes only what the new files bring: their latest row per ticket under
-``rows=<n>-<id>``, then their names under ``files=<n>-<id>``. Reading combines
-these parts. After every ``compact_after`` merges the whole table is written once
-as ``whole=<n>-<id>``, and later reads start from there.
-
-A folder counts once Spark has marked it as finished. A merge that stopped
-before its file names were finished therefore never happened: the next one
-takes the files again into new folders. Files of finished merges are never merged
-twice, so ``n_versions`` stays exact. Nothing is deleted; unfinished folders, and
-``rows`` and ``whole`` folders older than the newest ``whole``, may be removed by hand.
-One merge runs at a time.
+All rows are stored as one Parquet table partitioned by file name. A file that is
+sent or loaded again replaces its own partition, so repeating a load after a stop
+counts nothing twice. The latest version of each ticket is found on reading.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradeledger.operators.versions import VERSION_COLUMNS, combine_versions, merge_trade_versions
+from tradeledger.operators.versions import merge_trade_versions
+from tradeledger.plans.incremental import path_exists
 from tradeledger.sources.tables import TRADE_SCHEMA
 
-VERSION_SCHEMA = ", ".join([f"{c} {t}" for c, t in TRADE_SCHEMA if c == "ticket"]
-                           + [f"{c} {t}" for c, t in TRADE_SCHEMA if c != "ticket"] + ["n_versions bigint"])
-
-
-class TradeVersionTable:
-    """Latest version of each ticket, under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 30):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_after = compact_after
-
-    def _finished(self, kind: str) -> dict[int, str]:
-        """The ``<n>-<id>`` of each finished folder of a kind, by its number."""
-        sc = self.spark.sparkContext
-        marks = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}=*/_SUCCESS")
-        found = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks) or []
-        labels = [mark.getPath().getParent().getName().removeprefix(f"{kind}=") for mark in found]
-        return {int(label.partition("-")[0]): label for label in labels}
-
-    def _write(self, df: DataFrame, kind: str, label: str) -> None:
-        (df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-         .parquet(f"{self.root}/{kind}={label}"))
-
-    def _parts(self) -> tuple[list[str], int]:
-        """Folders that make up the table, and how many merges are among them."""
-        whole = self._finished("whole")
-        start = max(whole, default=-1)
-        merges = [f"{self.root}/rows={label}" for n, label in self._finished("files").items() if n > start]
-        return [f"{self.root}/whole={whole[n]}" for n in whole if n == start] + merges, len(merges)
-
-    def current_version(self) -> int | None:
-        """Number of the last finished merge, from 0; None before any."""
-        return max(self._finished("files"), default=None)
 
-    def current(self) -> DataFrame:
-        """The table as of the last finished merge; empty before any."""
-        folders, _ = self._parts()
-        if not folders:
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
-        stored = self.spark.read.schema(VERSION_SCHEMA).parquet(*folders).select(*VERSION_COLUMNS)
-        return stored if len(folders) == 1 else combine_versions(stored)
+def store_trade_files(rows: DataFrame, path: str) -> None:
+    """Add merged-layout trade rows to the table at ``path``; each file must come whole."""
+    (rows.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name").parquet(path))
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Upsert merged-layout trade rows of newly arrived files by ticket."""
-        finished = self._finished("files")
-        fresh = rows
-        if finished:
-            known = (self.spark.read.schema("file_name string")
-                     .parquet(*[f"{self.root}/files={label}" for label in finished.values()])
-                     .withColumnRenamed("file_name", "known_file"))
-            fresh = rows.join(known, F.col("file_name").eqNullSafe(F.col("known_file")), "left_anti")
-        if not fresh.isEmpty():
-            label = f"{max(finished, default=-1) + 1}-{uuid.uuid4().hex[:12]}"
-            self._write(merge_trade_versions(fresh), "rows", label)
-            self._write(fresh.select("file_name").distinct(), "files", label)
-            if self._parts()[1] >= self.compact_after:
-                self.compact()
-        return self.current()
 
-    def compact(self) -> None:
-        """Write the whole table once, so that reads need not combine its parts."""
-        if len(self._parts()[0]) > 1:
-            self._write(self.current(), "whole", f"{self.current_version()}-{uuid.uuid4().hex[:12]}")
+def current_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Each ticket's most recently sent row and how often it was sent; empty before any load."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in TRADE_SCHEMA)
+    if not path_exists(spark, path):
+        return merge_trade_versions(spark.createDataFrame([], schema))
+    return merge_trade_versions(spark.read.schema(schema).parquet(path))
