@@ -9,12 +9,15 @@ from itertools import combinations
 import pytest
 
 from tradeledger.operators.activity import new_entrant_cohorts
-from tradeledger.operators.ownership import shared_shareholders
+from tradeledger.operators.ownership import handout_retention, shared_shareholders
 from tradeledger.operators.performance import (
+    account_market_comparison,
     account_monthly_profit,
     daily_dealings,
     disposition_effect,
+    market_rates,
     wealth_decile_profits,
+    wealth_decile_trade_flows,
 )
 from tradeledger.operators.positions import repaired_positions
 
@@ -142,3 +145,40 @@ def test_cohort_with_a_month_without_trades(spark):
         spark.createDataFrame([(8,), (None,)], "accountId bigint"))
     assert sorted(tuple(map(int, r)) for r in found.collect()) == [
         (139802, 139802, 2, 2, 14), (139802, 139804, 2, 1, 6), (139804, 139804, 1, 1, 1)]
+
+
+def test_market_rate_weights_securities_by_their_worth(spark):
+    # A rises by a fifth, B stays, C and D lack a price or a worth at the start, E is not in the universe.
+    prices = [(13980110, "A", 10.0, 90), (13980120, "A", 10.0, 100), (13980120, "B", 20.0, 300), (13980120, "D", 5.0, None),
+              (13980120, "E", 1.0, 900), (13980215, "A", 12.0, 1), (13980215, "C", 3.0, 50), (13980215, "D", 50.0, 50),
+              (13980215, "E", 9.0, 900)]
+    rates = market_rates(spark.createDataFrame([(s,) for s in "ABCD"], "symbol string"),
+                         spark.createDataFrame(prices, f"{PRICE}, mktcap int"),
+                         spark.createDataFrame([(139801,), (139803,)], "month int"))
+    assert {r.month: r.marketRate for r in rates.collect()} == {139802: pytest.approx(0.05), 139803: 0.0}
+    profits = spark.createDataFrame([(1, 139802, 200.0, 4.0), (1, 139803, 50.0, 1.0), (1, 139804, 50.0, 1.0), (2, 139802, 0.0, 9.0)],
+                                    "accountId bigint, month int, startValue double, profit double")
+    assert [tuple(r) for r in account_market_comparison(profits, rates).collect()] == [(1, 3, 6.0, 10.0, -4.0)]
+
+
+def test_trade_flows_between_deciles(spark):
+    trades = spark.createDataFrame(
+        [(13980201, s, b, v and Decimal(v)) for s, b, v in [(1, 2, 5), (1, 2, 5), (2, 1, None), (9, 1, 3), (None, 9, 4), (1, 1, 2)]]
+        + [(13980301, 1, 2, Decimal(7))], "date int, sellerAccountId bigint, buyerAccountId bigint, tradeSettlementValue decimal(36,7)")
+    deciles = spark.createDataFrame([(139802, 1, 3), (139802, 2, 10)], "month int, accountId bigint, decile int")
+    assert {tuple(r) for r in wealth_decile_trade_flows(trades, deciles).collect()} == {
+        (139802, 3, 10, 2, 10), (139802, 10, 3, 1, 0), (139802, None, 3, 1, 3), (139802, None, None, 1, 4), (139802, 3, 3, 1, 2),
+        (139803, None, None, 1, 7)}
+
+
+def test_handouts_kept_and_sold(spark):
+    # Most holders of A have 10 shares, twice as many after a split; sizes 5 and 7 of B tie.
+    opening = [("A", 1, 10), ("A", 2, 10), ("A", 3, 10), ("A", 4, 99), ("A", None, 10), ("B", 1, 7), ("B", 2, 5), ("C", 1, 0)]
+    holdings = spark.createDataFrame(opening, "symbol string, accountId bigint, nHeldShares bigint")
+    adjusted = spark.createDataFrame([(s, a, 2.0 * n) for s, a, n in opening if (s, a) != ("A", 3)],
+                                     "symbol string, accountId bigint, nHeldShares double")
+    kept = [(1, "A", 1, 20.0), (1, "A", 2, 15.0), (2, "A", 1, 500.0), (2, "A", 2, -4.0), (2, "A", 4, 9.0), (1, "B", 1, 14.0)]
+    found = handout_retention(holdings, adjusted, spark.createDataFrame(
+        kept, "month int, symbol string, accountId bigint, heldShares double"), spark.createDataFrame([(1,), (2,)], "month int"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("A", 1, 2, 2, 0.875), ("A", 2, 2, 1, 0.5), ("B", 1, 1, 0, 0.0), ("B", 2, 1, 0, 0.0)}
