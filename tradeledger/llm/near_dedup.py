@@ -44,6 +44,8 @@ CHUNKS, CHUNK = 8, 5
 SYMBOLS = CHUNKS * CHUNK
 PARITY_WORDS = 16
 RANDOM_HUBS = 1
+# Bits of the filter that keeps texts without candidates out of a shuffle (8 MB).
+FILTER_BITS = 2**26
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -149,6 +151,26 @@ def _open_places(places: DataFrame, groups: DataFrame) -> DataFrame:
     return renewed.join(several, "lookup")
 
 
+def _may_be_in(ids: DataFrame) -> Column:
+    """Whether ``rank`` may be one of ``ids``; false for nearly all others.
+
+    The ids set bits of one bitmap of fixed size, which every task gets. With very
+    many ids more others pass, so an exact join must follow.
+    """
+    place = F.pmod(F.xxhash64("rank"), F.lit(FILTER_BITS))
+    words = (ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow())
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    def find(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return F.arrow_udf(find, "boolean")(place)
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar.
 
@@ -171,7 +193,9 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     degrees = shared.groupBy("class_key").agg(F.sum("crowd").alias("degree"))
     facts = saved(members.join(degrees, "class_key").select("class_key", "rank", "degree", "n_shingles", "parity")
                   .dropDuplicates(["class_key"]), "candidates")
-    sets = saved(source.join(facts.select("rank").distinct(), "rank").select("text")
+    # Most texts share no key with another: leave them out before the rest are shuffled.
+    wanted = facts.select("rank").distinct()
+    sets = saved(source.filter(_may_be_in(wanted)).join(wanted, "rank").select("text")
                  .mapInArrow(_sets(shingle), "class_key long, shingles array<long>")
                  .dropDuplicates(["class_key"]), "shingle-sets")
 
