@@ -28,6 +28,9 @@ def test_audits_on_empty_input(spark, empty_market):
 
 @pytest.mark.parametrize("name", ["daily_positions", "monthly_positions", "mass_public_stocks", "trade_legs",
                                   "holding_size_deciles", "approx_traders_per_symbol", "negative_balance_causes",
-                                  "top_accounts_by_traded_value", "latest_trade_versions", "symbol_coverage"])
+                                  "top_accounts_by_traded_value", "latest_trade_versions", "symbol_coverage",
+                                  "repaired_daily_positions", "wealth_decile_trade_flows", "account_market_comparison",
+                                  "disposition_effect", "shared_shareholders", "new_entrant_cohorts", "handout_retention",
+                                  "carried_daily_balances", "monthly_fact_tables"])
 def test_tables_are_empty(spark, empty_market, name):
     assert getattr(Q, name)(spark, empty_market).count() == 0

@@ -16,7 +16,7 @@ def stored(df: DataFrame, name: str, partition_by: Sequence[str] | None = None)
     """
     path = new_work_dir(df.sparkSession, name)
     write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # an empty table may have no files
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
