@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from tradeledger.functions import symbols as sx
 from tradeledger.functions.numbers import month_of
 from tradeledger.operators import activity as act
+from tradeledger.operators import circles
 from tradeledger.operators import diagnostics as diag
 from tradeledger.operators import holdings as hold
+from tradeledger.operators import lots
 from tradeledger.operators import ownership as own
 from tradeledger.operators import performance as perf
 from tradeledger.operators import positions as pos
 from tradeledger.operators import prices as px
 from tradeledger.operators import quality as qa
+from tradeledger.operators import restatements
 from tradeledger.operators import trades as tr
 from tradeledger.operators.symbols import (
     distinct_raw_symbols,
@@ -216,6 +219,19 @@ def disposition_effect(spark: SparkSession, root: str) -> DataFrame:
     return perf.disposition_effect(stored(dealings, "daily-dealings"), ledger.prices)
 
 
+def matched_lots(spark: SparkSession, root: str) -> DataFrame:
+    """What the shares in each sale had cost and how long they were held, earliest purchases first."""
+    ledger = Ledger(spark, root)
+    return lots.matched_lots(ledger.adjusted_holdings, ledger.adjusted_legs, ledger.prices)
+
+
+def restated_month_end_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balances that trade rows changed after the month had closed."""
+    ledger = Ledger(spark, root)
+    arrived = restatements.arrived_shares(ledger.merged_trades, ledger.rules, ledger.universe, ledger.ratios)
+    return restatements.restated_month_end_balances(stored(arrived, "arrived-shares"), ledger.adjusted_holdings)
+
+
 def shared_shareholders(spark: SparkSession, root: str) -> DataFrame:
     """Per month end and pair of symbols, how many accounts hold both."""
     return own.shared_shareholders(stored(month_end_portfolios(spark, root), "month-end-portfolios"))
@@ -338,6 +354,11 @@ def self_trades(spark: SparkSession, root: str) -> DataFrame:
     return t.filter(F.col("buyerAccountId") == F.col("sellerAccountId"))
 
 
+def circular_trading_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts among which shares of a symbol went round in a circle within one day."""
+    return circles.circular_trading_groups(Ledger(spark, root).trades_in_universe)
+
+
 # ------------------------------------------------------------------- quality
 
 
