@@ -169,11 +169,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     crowds = (keys.groupBy("lookup").agg(F.count("*").alias("crowd"))).filter("crowd > 1")
     shared = saved(keys.join(crowds, "lookup").distinct(), "shared-keys")
     degrees = shared.groupBy("class_key").agg(F.sum("crowd").alias("degree"))
-    facts = saved(members.join(degrees, "class_key").select("class_key", "rank", "degree", "n_shingles", "parity")
+    facts = saved(members.join(degrees, "class_key")
+                  .select("class_key", "rank", "text_key", "degree", "n_shingles", "parity")
                   .dropDuplicates(["class_key"]), "candidates")
-    sets = saved(source.join(facts.select("rank").distinct(), "rank").select("text")
-                 .mapInArrow(_sets(shingle), "class_key long, shingles array<long>")
-                 .dropDuplicates(["class_key"]), "shingle-sets")
+    # One text of each class. Repeated rows meet in the join, so dropping them moves nothing again.
+    text = ["rank", "text_key"]
+    sets = saved(source.join(facts.select(*text), text).dropDuplicates(text).select("text")
+                 .mapInArrow(_sets(shingle), "class_key long, shingles array<long>"), "shingle-sets")
 
     places = (shared.select("lookup", "class_key").join(facts.select("class_key", "degree"), "class_key")
               .withColumn("hub_group", F.col("class_key")))
