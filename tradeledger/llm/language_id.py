@@ -9,7 +9,8 @@ whole of a long text is judged by the dictionaries and not by its own earlier
 lines. When the two smallest results are too close, the text is rejected.
 
 Training uses a bounded sample: for each language, one document from each of
-``BUCKETS`` hash buckets of ids, ``EXCERPT`` characters each.
+``BUCKETS`` hash buckets of ids, ``EXCERPT`` characters each, from a hashed place
+anywhere in the text.
 
 Defined results: a NULL text or one without a letter is ``und``, rejected, with
 score 0; languages with NULL names are not learned; with no labelled document
@@ -43,8 +44,11 @@ def train_dictionaries(labelled: DataFrame, buckets: int = BUCKETS, excerpt: int
         "lang", "doc_id", F.xxhash64("doc_id").alias("order"))
     chosen = rows.groupBy("lang", F.pmod("order", F.lit(buckets)).alias("bucket")).agg(
         F.min(F.struct("order", "doc_id")).alias("pick")).select("lang", "pick.doc_id")
+    places = F.greatest(F.length("text") - excerpt + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places) + 1).cast("int")
     sample = (labelled.join(F.broadcast(chosen), ["lang", "doc_id"])
-              .select("lang", "doc_id", F.lower(F.substring("text", 1, excerpt)).alias("text")).distinct().collect())
+              .select("lang", "doc_id", F.lower(F.substring("text", start, F.lit(excerpt))).alias("text"))
+              .distinct().collect())
     found: dict[str, list[str]] = {}
     for row in sorted(sample):
         found.setdefault(row.lang, []).append(row.text)
