@@ -86,6 +86,19 @@ def test_tagger_adds_rewritten_data_and_keeps_patterns(spark):
     assert "email:" in found[303].spans and found[304].spans.startswith("ip:11:")
 
 
+def test_digest_counts_spans_by_kind(spark):
+    text = ("+1 (212) 555-0187 then +1 (212) 555-0188, a@b.co c@d.org e@f.net, 10.0.0.1, "
+            "4111 1111 1111 1111 and 4111-1111-1111-1111")
+    documents = spark.createDataFrame([(1, text), (2, "c@d.org"), (3, "10.0.0.1 a@b.co"), (4, None)], "doc_id bigint, text string")
+    found = digest(find_personal_data(documents, None)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(3, 1, 2, 2), (1, 0, 0, 0), (1, 1, 0, 0), (0, 0, 0, 0)]
+
+
+def test_very_long_numbers_are_read():
+    zeros = "0" * 5000
+    assert pattern_spans(f"{zeros}1.2.3.{zeros}4") == [(0, 1, 10007)]
+
+
 def test_without_labels_or_rows_nothing_is_added(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert train_tagger(labelled_spans(empty)) is None
