@@ -2,7 +2,9 @@
 
 import pytest
 
+from tradeledger.operators import positions as pos
 from tradeledger.plans import queries as Q
+from tradeledger.plans.ledger import Ledger
 
 
 def plan(df) -> str:
@@ -33,6 +35,39 @@ def test_rule_lookups_are_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_no_shuffle_by_symbol_when_the_universe_looks_large(spark, data_dir):
+    """A busy symbol must not fill one task, whatever Spark takes the universe's size for."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(Ledger(spark, str(data_dir / "sf0.001")).trades_in_universe)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    semi = [line for line in text.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
+def test_repeated_months_and_days_are_not_shuffled(spark):
+    rows = [(139801, "a", 1, 13980105, 5.0), (139803, "a", 1, 13980301, 7.0)]
+    monthly = spark.createDataFrame(rows, "month int, symbol string, accountId bigint, date int, heldShares double")
+    prices = spark.createDataFrame([(d, "a", 10.0) for d in (13980105, 13980301)], "date int, symbol string, close_price_adjusted double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        portfolios = plan(pos.month_end_portfolios(monthly, prices))
+        balances = plan(pos.carried_daily_balances(monthly.drop("month"), prices.select("date")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in portfolios and "SortMergeJoin" not in balances
+    assert "Join" not in balances.split("Generate explode")[0]
+
+
+def test_netting_and_balances_share_one_shuffle(spark, data_dir):
+    text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
+    assert text.index("Window") < text.index("Exchange hashpartitioning(accountId") < text.index("Union")
+    assert text[:text.index("Union")].count("Exchange") == 1
+
+
 def test_price_date_filter_reaches_the_scan(spark, data_dir):
     text = plan(Q.clean_prices(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(jalaliDate), GreaterThanOrEqual(jalaliDate,13000101)" in text

@@ -22,6 +22,7 @@ def _daily_dealings(adjusted_holdings: DataFrame, adjusted_legs: DataFrame) -> D
                      F.when(is_lot, -F.col("cashIn")).alias("paid"), F.when(~is_lot, -shares).alias("sold"),
                      F.when(~is_lot, F.col("cashOut")).alias("earned")))
     return (opening.unionByName(dealt, allowMissingColumns=True)
+            .repartition("accountId", "symbol")  # serves the windows over the pair as well
             .groupBy("accountId", "symbol", "date")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(SHARE_SUM_TYPE).alias(c) for c in ("bought", "sold")],
                  *[F.sum(c).cast("double").alias(c) for c in ("paid", "earned")]))
