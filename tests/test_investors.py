@@ -136,6 +136,13 @@ def test_shared_shareholders_equal_all_pairs(spark):
     assert found == expected
 
 
+def test_shared_shareholders_over_many_years(spark):
+    months = [y * 100 + m for y in range(1380, 1392) for m in range(1, 13)]
+    rows = [(m, s, 1, 1.0) for i, m in enumerate(months) for s, every in (("a", 1), ("b", 7)) if i % every == 0]
+    found = shared_shareholders(spark.createDataFrame(rows, "month int, symbol string, accountId bigint, heldShares double"))
+    assert sorted(tuple(r) for r in found.collect()) == [(m, "a", "b", 1, 1, 1, 1.0) for m in months[::7]]
+
+
 def test_cohort_with_a_month_without_trades(spark):
     legs = [(13980203, 1, -10), (13980210, 1, 4), (13980220, 2, None), (13980405, 1, 6), (13980406, 3, 1),
             (13980301, 8, 5), (13980301, None, 5)]

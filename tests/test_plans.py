@@ -3,6 +3,7 @@
 import pytest
 
 from tradeledger.operators import positions as pos
+from tradeledger.operators.ownership import held_months
 from tradeledger.plans import queries as Q
 from tradeledger.plans.ledger import Ledger
 
@@ -62,6 +63,14 @@ def test_repeated_months_and_days_are_not_shuffled(spark):
     assert "Join" not in balances.split("Generate explode")[0]
 
 
+def test_shared_shareholders_do_not_shuffle_repeated_months(spark):
+    rows = [(139801, "a", 1, 13980105, 5.0), (139812, "a", 1, 13981201, 7.0)]
+    monthly = spark.createDataFrame(rows, "month int, symbol string, accountId bigint, date int, heldShares double")
+    prices = spark.createDataFrame([(13980105, "a", 10.0)], "date int, symbol string, close_price_adjusted double")
+    text = plan(held_months(pos.month_end_portfolios(monthly, prices)))
+    assert "Exchange" not in text.split("BroadcastHashJoin")[0] and "Exchange hashpartitioning(symbol" in text
+
+
 def test_netting_and_balances_share_one_shuffle(spark, data_dir):
     text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
     assert text.index("Window") < text.index("Exchange hashpartitioning(accountId") < text.index("Union")
