@@ -4,6 +4,7 @@ import pytest
 
 from tradeledger.operators import positions as pos
 from tradeledger.operators.ownership import held_months
+from tradeledger.operators.performance import account_monthly_profit
 from tradeledger.plans import queries as Q
 from tradeledger.plans.ledger import Ledger
 
@@ -71,6 +72,17 @@ def test_shared_shareholders_do_not_shuffle_repeated_months(spark):
     assert "Exchange" not in text.split("BroadcastHashJoin")[0] and "Exchange hashpartitioning(symbol" in text
 
 
+def test_monthly_profits_shuffle_positions_once(spark):
+    monthly = spark.createDataFrame(
+        [(139801, 13980105, "a", 1, 0.0, 5.0, None, None), (139803, 13980301, "a", 1, 0.0, 7.0, None, None)],
+        "month int, date int, symbol string, accountId bigint, receivedShares double, heldShares double, "
+        "netCashOut decimal(38,7), netCashIn decimal(38,7)")
+    prices = spark.createDataFrame([(13980105, "a", 10.0)], "date int, symbol string, close_price_adjusted double")
+    text = plan(account_monthly_profit(monthly, prices, 139801))
+    assert text.count("Exchange hashpartitioning(accountId") == 1
+    assert text.index("Generate explode") < text.index("Exchange hashpartitioning(accountId")
+
+
 def test_netting_and_balances_share_one_shuffle(spark, data_dir):
     text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
     assert text.index("Window") < text.index("Exchange hashpartitioning(accountId") < text.index("Union")
