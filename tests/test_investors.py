@@ -7,6 +7,7 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeledger.operators.activity import new_entrant_cohorts
 from tradeledger.operators.ownership import handout_retention, shared_shareholders
@@ -18,6 +19,7 @@ from tradeledger.operators.performance import (
     market_rates,
     wealth_decile_profits,
     wealth_decile_trade_flows,
+    wealth_deciles,
 )
 from tradeledger.operators.positions import repaired_positions
 
@@ -136,6 +138,20 @@ def test_shared_shareholders_equal_all_pairs(spark):
     assert found == expected
 
 
+def test_wealth_deciles_compute_profits_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def profit(value):
+        computed.add(1)
+        return value / 2
+
+    rows = spark.createDataFrame([(139801, a, a + 1.0) for a in range(40)], "month int, accountId bigint, startValue double")
+    counted = F.udf(profit, "double").asNondeterministic()
+    deciles = wealth_deciles(rows.withColumn("profit", counted("startValue"))).collect()
+    assert {r.accountId: r.decile for r in deciles} == {a: a // 4 + 1 for a in range(40)}
+    assert computed.value == 40
+
+
 def test_shared_shareholders_over_many_years(spark):
     months = [y * 100 + m for y in range(1380, 1392) for m in range(1, 13)]
     rows = [(m, s, 1, 1.0) for i, m in enumerate(months) for s, every in (("a", 1), ("b", 7)) if i % every == 0]
