@@ -3,18 +3,16 @@
 Daily trade files land in a folder per layout. Structured Streaming reads them
 in arrival order and hands each micro-batch to ``TradeBatchWriter.write``:
 
-1. the batch's rows are cleaned and de-duplicated, within the batch and
-   against rows stored by earlier batches (only the date partitions the batch
-   touches are read back, since equal rows share a date);
-2. the new cleaned rows, their legs, their turnover per date and symbol, and
-   their adjusted net movements are written under ``batch=<id>``;
-3. the balances within each month that the batch touched are computed anew for
-   the pairs of account and symbol it touched. Movements are stored by month, so
-   this reads the months of the batch's own and late rows, never the whole history.
-
-Months add up to the current positions and their lowest balances. From time to
-time all months are written as a snapshot, so that a read takes the last snapshot
-and the few batches since.
+1. the batch's rows are de-duplicated, among themselves and against rows stored
+   by earlier batches (only the dates that the batch touches are read back, since
+   equal rows share a date), cleaned, and stored by date. One shuffle serves all this;
+2. the legs of the new rows and their turnover per date and symbol are written
+   under ``batch=<id>``;
+3. every month that the batch touched gets a new snapshot of what each account and
+   symbol moved in it. This reads the trades of those months, never the whole history.
+
+The latest snapshot of a month is complete. So months add up to the current positions
+and their lowest balances without merging versions of a row.
 
 Every output of batch ``N`` is written by overwriting its own ``batch=N``
 folder and reads only batches before ``N``. If the stream stops mid-batch,
@@ -40,14 +38,10 @@ from tradeledger.operators import positions as pos
 from tradeledger.operators import trades as tr
 from tradeledger.operators.symbols import SymbolRules
 from tradeledger.operators.universe import keep_in_universe
-from tradeledger.plans.incremental import STORED_COLUMNS, path_exists, rows_not_stored, stage_clean_rows
+from tradeledger.plans.incremental import path_exists
+from tradeledger.sources import sinks
 from tradeledger.sources.tables import conform_trades
 
-NET_COLUMNS = ["date", "symbol", "accountId", "nHeldShares", "cashOut", "cashIn"]
-
-BALANCE_SCHEMA = ("accountId bigint, symbol string, month int, date int, moved double, lowest double, "
-                  "cashOut decimal(38,7), cashIn decimal(38,7)")
-
 # Stored layouts, each with the ``batch`` partition column. Reads name the
 # schema, so a batch that added no rows (an empty folder) reads as empty.
 STORED_SCHEMAS = {
@@ -58,31 +52,30 @@ STORED_SCHEMAS = {
     "legs": "date int, symbol string, accountId bigint, nTradeShares bigint, settlementValue decimal(36,7), "
             "cashOut decimal(36,7), cashIn decimal(36,7)",
     "turnover": "date int, symbol string, n_trades bigint, shares bigint, value decimal(38,7)",
-    "net_movements": "date int, symbol string, accountId bigint, nHeldShares double, "
-                     "cashOut decimal(38,7), cashIn decimal(38,7), month int",
-    "month_balances": BALANCE_SCHEMA,
-    "balance_snapshots": BALANCE_SCHEMA,
+    "balance_snapshots": "accountId bigint, symbol string, date int, moved double, lowest double, "
+                         "cashOut decimal(38,7), cashIn decimal(38,7), month int",
 }
 
+# A trading day is dealt out to this many tasks.
+SHARES_OF_A_DAY = 4
+
 
 class TradeBatchWriter:
     """Writes every micro-batch's outputs under ``state_dir``.
 
     ``universe``, ``ratios`` (adjustment ratios) and ``opening`` (adjusted
-    opening holdings) are static inputs joined to each batch.
-    Every ``snapshot_every`` batches all balances are written as a snapshot.
+    opening holdings) are static inputs joined to each batch. They are stored
+    first, so that no batch computes them again.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, rules: SymbolRules,
-                 universe: DataFrame, ratios: DataFrame, opening: DataFrame,
-                 snapshot_every: int = 20):
+                 universe: DataFrame, ratios: DataFrame, opening: DataFrame):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.rules = rules
-        self.universe = universe
-        self.ratios = ratios
-        self.opening = opening
-        self.snapshot_every = snapshot_every
+        self.universe = sinks.stored(universe, "stream-universe")
+        self.ratios = sinks.stored(ratios, "stream-ratios")
+        self.opening = sinks.stored(opening, "stream-opening")
 
     def path(self, table: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -98,62 +91,63 @@ class TradeBatchWriter:
     def _write(self, df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> DataFrame:
         """Replace the batch's folder of ``table`` and read it back, which
         also cuts the lineage back to the stream's source files."""
-        out = df.select(*[f.split(" ")[0] for f in STORED_SCHEMAS[table].split(", ")])
-        writer = out.write.mode("overwrite")
+        writer = (df.select(*[f.split(" ")[0] for f in STORED_SCHEMAS[table].split(", ")]).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static").option("compression", "zstd"))
         if partition_by:
-            writer = out.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+            writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table, batch_id))
         return self.spark.read.schema(STORED_SCHEMAS[table]).parquet(self.path(table, batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Process one micro-batch of merged-layout trade rows."""
-        candidates = stage_clean_rows(rows, self.rules)
-        earlier = self._stored("clean_trades", before=batch_id)
-        fresh = candidates if earlier is None else rows_not_stored(candidates, earlier.select(*STORED_COLUMNS))
-        stored = self._write(fresh, "clean_trades", batch_id, partition_by="date")
-
-        in_universe = keep_in_universe(stored.select(*tr.CLEAN_TRADE_COLUMNS), self.universe)
-        legs = self._write(tr.trade_legs(in_universe), "legs", batch_id)
+        dates = [r.date for r in rows.select("date").distinct().collect()]
+        fresh = self._new_trades(rows, dates, batch_id).sortWithinPartitions("date", "symbol")
+        in_universe = self._in_universe(self._write(fresh, "clean_trades", batch_id, partition_by="date"))
+        self._write(tr.trade_legs(in_universe), "legs", batch_id)
         self._write(act.symbol_daily_turnover(in_universe), "turnover", batch_id)
-        moves = pos.leg_movements(pos.adjust_legs(legs, self.ratios))
-        net = pos.net_daily_movements(moves).withColumn("month", month_of(F.col("date")))
-        net = self._write(net, "net_movements", batch_id, partition_by="month")
-        self._write(self._touched_months(net, batch_id), "month_balances", batch_id)
-        if batch_id % self.snapshot_every == 0:
-            self._write(self._balances(upto=batch_id), "balance_snapshots", batch_id)
-
-    def _touched_months(self, net: DataFrame, batch_id: int) -> DataFrame:
-        """Balances within the months touched by a batch, for the pairs it touched."""
-        months = [r.month for r in net.select("month").distinct().collect()]
-        moves = self.opening_net().withColumn("month", month_of(F.col("date"))).unionByName(net)
-        earlier = self._stored("net_movements", before=batch_id)
+        months = sorted({d // 100 for d in dates if d is not None})
+        self._write(self._month_balances(months, batch_id), "balance_snapshots", batch_id, partition_by="month")
+
+    def _in_universe(self, trades: DataFrame) -> DataFrame:
+        return keep_in_universe(trades.select(*tr.CLEAN_TRADE_COLUMNS), self.universe)
+
+    def _new_trades(self, rows: DataFrame, dates: list[int], batch_id: int) -> DataFrame:
+        """Cleaned rows that no earlier batch has stored, once each.
+
+        Rows are compared with their raw symbol, NULLs as equal. They are dealt out
+        by date, which is also how they are stored.
+        """
+        sent = tr.project_trades(rows).withColumn("known", F.lit(False))
+        earlier = self._stored("clean_trades", before=batch_id)
         if earlier is not None:
-            moves = moves.unionByName(earlier.drop("batch"))
-        touched = net.select(*[F.col(c).alias(f"_{c}") for c in ("accountId", "symbol", "month")]).distinct()
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("accountId", "symbol", "month")]
-        return pos.month_balances(moves.filter(F.col("month").isin(months)).join(touched, same, "left_semi"))
-
-    def _balances(self, upto: int | None = None) -> DataFrame:
-        """Every pair's latest balances by month: the last snapshot and the batches after it."""
-        before = None if upto is None else upto + 1
-        snapshots = self._stored("balance_snapshots", before=upto)
-        last = None if snapshots is None else snapshots.agg(F.max("batch")).first()[0]
-        if last is None:
-            last = -1
-            known = pos.month_balances(pos.opening_movements(self.opening)).withColumn("batch", F.lit(-1))
-        else:
-            known = snapshots.filter(F.col("batch") == last)
-        later = self._stored("month_balances", before=before)
-        if later is not None:
-            known = known.unionByName(later.filter(F.col("batch") > last))
-        values = [c for c in known.columns if c not in ("accountId", "symbol", "month", "batch")]
-        return (known.groupBy("accountId", "symbol", "month")
-                .agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-                .select("accountId", "symbol", "month", "latest.*"))
-
-    def opening_net(self) -> DataFrame:
-        """Opening holdings as net movements with zero cash."""
-        return pos.net_daily_movements(pos.opening_movements(self.opening))
+            known = earlier.filter(F.col("date").isin(dates)).withColumn("symbol", F.col("raw_symbol"))
+            sent = sent.unionByName(known.select(*tr.CLEAN_TRADE_COLUMNS, F.lit(True).alias("known")))
+        new = (sent.withColumn("share", F.pmod("buyerAccountId", F.lit(SHARES_OF_A_DAY))).repartition("date", "share")
+               .groupBy("share", *tr.CLEAN_TRADE_COLUMNS).agg(F.max("known").alias("known")).filter(~F.col("known")))
+        return (tr.with_clean_symbol(new, self.rules).withColumnRenamed("symbol", "raw_symbol")
+                .withColumnRenamed("_clean_symbol", "symbol"))
+
+    def _movements(self, opening: DataFrame, legs: DataFrame) -> DataFrame:
+        return pos.opening_and_trade_movements(opening, pos.adjust_legs(legs, self.ratios))
+
+    def _month_balances(self, months: list[int], batch_id: int) -> DataFrame:
+        """What every pair moved within ``months``, as of a batch."""
+        touched = month_of(F.col("date")).isin(months)
+        trades = self._stored("clean_trades", before=batch_id + 1).filter(touched)
+        return pos.month_balances(self._movements(self.opening.filter(touched), tr.trade_legs(self._in_universe(trades))))
+
+    def _balances(self) -> DataFrame:
+        """What every pair moved by month: each month's latest snapshot, or its opening holdings."""
+        snapshots = self._stored("balance_snapshots")
+        if snapshots is None:
+            return pos.month_balances(pos.opening_movements(self.opening))
+        latest = {r.month: r.batch for r in snapshots.groupBy("month").agg(F.max("batch").alias("batch")).collect()}
+        untouched = pos.month_balances(pos.opening_movements(
+            self.opening.filter(~month_of(F.col("date")).isin(list(latest)))))
+        is_latest = F.lit(False)
+        for batch in sorted(set(latest.values())):
+            is_latest |= (F.col("batch") == batch) & F.col("month").isin([m for m, b in latest.items() if b == batch])
+        return snapshots.filter(is_latest).drop("batch").unionByName(untouched)
 
     # ------------------------------------------------------------- views
 
@@ -174,11 +168,8 @@ class TradeBatchWriter:
 
     def positions(self) -> DataFrame:
         """Daily positions over the opening snapshot and every batch so far."""
-        moves = self.opening_net()
-        stored = self._stored("net_movements")
-        if stored is not None:
-            moves = moves.unionByName(stored.select(*NET_COLUMNS))
-        return pos.running_positions(pos.net_daily_movements(moves))
+        moves = self._movements(self.opening, self.legs())
+        return pos.running_positions(pos.net_daily_movements(moves.repartition("accountId", "symbol")))
 
     def current_positions(self) -> DataFrame:
         """What every account holds as of the last batch, and its lowest balance so far.
