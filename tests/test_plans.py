@@ -1,5 +1,7 @@
 """Physical plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from tradeledger.operators import positions as pos
@@ -89,6 +91,16 @@ def test_netting_and_balances_share_one_shuffle(spark, data_dir):
     assert text[:text.index("Union")].count("Exchange") == 1
 
 
+def test_larger_inputs_deal_movements_into_more_partitions(spark, data_dir, monkeypatch):
+    """A task's memory must not grow with the inputs."""
+    parts = []
+    for size in (10**9, 10**10):
+        monkeypatch.setattr("tradeledger.session.input_bytes", lambda *_, size=size: size)
+        text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
+        parts.append(int(re.search(r"Exchange hashpartitioning\(accountId[^)]*, (\d+)\)", text)[1]))
+    assert parts[0] > 100 and abs(parts[1] / parts[0] - 10) < 0.2
+
+
 def test_price_date_filter_reaches_the_scan(spark, data_dir):
     text = plan(Q.clean_prices(spark, str(data_dir / "sf0.001")))
     assert "PushedFilters: [IsNotNull(jalaliDate), GreaterThanOrEqual(jalaliDate,13000101)" in text

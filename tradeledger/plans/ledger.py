@@ -18,6 +18,7 @@ from tradeledger.operators import prices as px
 from tradeledger.operators import trades as tr
 from tradeledger.operators.symbols import SymbolRules
 from tradeledger.operators.universe import build_universe, keep_in_universe
+from tradeledger.session import even_partitions
 from tradeledger.sources.tables import MarketTables, merge_trade_files
 
 # The first trading day of the data and the date of the opening snapshot.
@@ -107,7 +108,8 @@ class Ledger:
     @cached_property
     def net_movements(self) -> DataFrame:
         # The window over each pair's history then needs no second shuffle.
-        return pos.net_daily_movements(self.movements.repartition("accountId", "symbol"))
+        parts = even_partitions(self.spark, self.inputs.root)
+        return pos.net_daily_movements(self.movements.repartition(parts, "accountId", "symbol"))
 
     @cached_property
     def positions_with_month_end(self) -> DataFrame:
