@@ -6,7 +6,7 @@ import pytest
 
 from tradeledger.operators import positions as pos
 from tradeledger.operators.ownership import held_months
-from tradeledger.operators.performance import account_monthly_profit
+from tradeledger.operators.performance import account_market_comparison, account_monthly_profit
 from tradeledger.plans import queries as Q
 from tradeledger.plans.ledger import Ledger
 
@@ -85,6 +85,19 @@ def test_monthly_profits_shuffle_positions_once(spark):
     assert text.index("Generate explode") < text.index("Exchange hashpartitioning(accountId")
 
 
+def test_market_comparison_keeps_profits_dealt_out_by_account(spark):
+    """Monthly profits are neither sorted by month nor shuffled again."""
+    profits = spark.createDataFrame([(1, 139802, 10.0, 1.0)], "accountId bigint, month int, startValue double, profit double")
+    rates = spark.createDataFrame([(139802, 0.1)], "month int, marketRate double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(account_market_comparison(profits.repartition(4, "accountId"), rates))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in text and text.count("Exchange hashpartitioning") == 1
+
+
 def test_netting_and_balances_share_one_shuffle(spark, data_dir):
     text = plan(Q.daily_positions(spark, str(data_dir / "sf0.001")))
     assert text.index("Window") < text.index("Exchange hashpartitioning(accountId") < text.index("Union")
